@@ -1,0 +1,7 @@
+"""DuckDB SQL stating the results of jobs that SQL can express over the raw tables.
+
+Each statement reads the input tables registered as views under their own
+names (calendar_pages, price_lines, quote_downloads, published_forecasts).
+"""
+
+ORACLE_SQL: dict[str, str] = {}
