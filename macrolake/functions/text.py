@@ -91,10 +91,11 @@ def repair_js(body: Column) -> Column:
     return F.regexp_replace(keys_quoted, UNQUOTED_VALUE, '$1"$2"')
 
 
-# A JSON string literal, or a comma that only white space separates from a
+# A JSON string literal (matched possessively, so long strings do not
+# recurse in the regex engine), or a comma that only white space separates from a
 # closing bracket. Replacing matches with the string (group 1) and the
 # bracket (group 2) drops trailing commas outside strings only.
-_STRING_OR_TRAILING_COMMA = r'("(?:[^"\\]|\\.)*")|,(\s*[}\]])'
+_STRING_OR_TRAILING_COMMA = r'("(?:[^"\\]++|\\.)*+")|,(\s*+[}\]])'
 
 
 def strip_trailing_commas(text: Column) -> Column:

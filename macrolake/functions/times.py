@@ -49,13 +49,13 @@ def eastern_wall_time(date_text: Column, time_label: Column) -> Column:
 
     matched = text.rlike(EVENT_TIME_PATTERN) & date_text.isNotNull()
     month = _month_number(F.lower(part(1)))
-    hour12 = part(4).cast("int")
-    minute = part(5).cast("int")
+    hour12 = part(4).try_cast("int")
+    minute = part(5).try_cast("int")
     pm = F.lower(part(6)) == "pm"
     hour24 = F.when(hour12 == 12, F.lit(0)).otherwise(hour12) + F.when(pm, F.lit(12)).otherwise(F.lit(0))
     valid = matched & month.isNotNull() & hour12.between(1, 12) & minute.between(0, 59)
     return F.when(valid, F.try_make_timestamp_ntz(
-        part(3).cast("int"), month, part(2).cast("int"), hour24, minute, F.lit(0)))
+        part(3).try_cast("int"), month, part(2).try_cast("int"), hour24, minute, F.lit(0)))
 
 
 def eastern_to_utc(local: Column, zone: str = CALENDAR_ZONE) -> Column:
@@ -83,11 +83,11 @@ def parse_bar_time(text: Column) -> Column:
     def part(i: int) -> Column:
         return F.regexp_extract(cell, BAR_TIME_PATTERN, i)
 
-    wall = F.try_make_timestamp_ntz(part(1).cast("int"), part(2).cast("int"), part(3).cast("int"),
-                                    part(4).cast("int"), part(5).cast("int"), part(6).cast("int"))
+    wall = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
+                                    part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int"))
     zone = part(7)
     offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        (F.substring(zone, 2, 2).cast("int") * 60 + F.substring(zone, 5, 2).cast("int"))
+        (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
         * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)))
     utc = wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
     return F.when(cell.rlike(BAR_TIME_PATTERN), utc)
