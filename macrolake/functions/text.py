@@ -103,6 +103,15 @@ def strip_trailing_commas(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_OR_TRAILING_COMMA, "$1$2")
 
 
+# ASCII white space, trimmed from cells and lines with plain trim.
+WHITESPACE = " \t\n\r\f\u000b"
+
+
+def trim_space(text: Column) -> Column:
+    """Remove leading and trailing ASCII white space (a cheap, regex-free trim)."""
+    return F.trim(text, F.lit(WHITESPACE))
+
+
 def is_blank(text: Column) -> Column:
     """True for NULL, empty or white-space-only text."""
-    return text.isNull() | (F.regexp_replace(text, r"(?U)\s+", "") == "")
+    return text.isNull() | (F.length(trim_space(text)) == 0)

@@ -76,27 +76,20 @@ def parse_bar_time(text: Column) -> Column:
     """Parse a bar timestamp cell to UTC wall time; NULL when blank or unreadable.
 
     With 'Z' or an offset the instant is converted to UTC; without one the
-    wall time is already UTC.
+    wall time is already UTC. The strict pattern is checked first; the cast to
+    an instant then reads the offset, and the instant is shown as UTC wall time
+    (the session time zone is UTC, see ``session.REQUIRED_CONF``). The cell is
+    referenced only twice, which keeps the cost low even where the optimizer
+    copies the expression into pushed-down filters.
     """
-    cell = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
+    cell = F.trim(text, F.lit(" \t\n\r\f\u000b"))
+    return F.when(cell.rlike(BAR_TIME_PATTERN), cell.try_cast("timestamp").cast("timestamp_ntz"))
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(cell, BAR_TIME_PATTERN, i)
-
-    wall = F.try_make_timestamp_ntz(part(1).try_cast("int"), part(2).try_cast("int"), part(3).try_cast("int"),
-                                    part(4).try_cast("int"), part(5).try_cast("int"), part(6).try_cast("int"))
-    zone = part(7)
-    offset_minutes = F.when(zone.isin("", "Z"), F.lit(0)).otherwise(
-        (F.substring(zone, 2, 2).try_cast("int") * 60 + F.substring(zone, 5, 2).try_cast("int"))
-        * F.when(F.substring(zone, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1)))
-    utc = wall - F.make_dt_interval(F.lit(0), F.lit(0), offset_minutes, F.lit(0))
-    return F.when(cell.rlike(BAR_TIME_PATTERN), utc)
-
-
-def bar_time_ok(text: Column) -> Column:
-    """True when a bar timestamp cell is blank or parses."""
-    cell = F.regexp_replace(text, r"(?U)^\s+|\s+$", "")
-    return text.isNull() | (cell == "") | parse_bar_time(text).isNotNull()
+
+def bar_time_ok(text: Column, parsed: Column | None = None) -> Column:
+    """True when a bar timestamp cell is blank or parses (``parsed``: its parse, if already made)."""
+    parsed = parse_bar_time(text) if parsed is None else parsed
+    return text.isNull() | (F.length(F.trim(text, F.lit(" \t\n\r\f\u000b"))) == 0) | parsed.isNotNull()
 
 
 def hour_start(ts: Column) -> Column:

@@ -19,6 +19,7 @@ from ..functions.codes import currency_of, is_market_moving_impact
 from ..functions.numbers import parse_macro_number
 from ..functions.text import repair_js, strip_html, strip_trailing_commas
 from ..functions.times import eastern_to_utc, eastern_wall_time
+from ..session import spread_small_input
 
 PAGE_KEYS = ["page_id", "source", "year", "month"]
 EVENT_KEYS = ["page_id", "day_index", "event_index"]
@@ -45,7 +46,7 @@ def _strict_json(body: Column) -> Column:
 def decode_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``method`` ('json', 'repaired', 'failed'), ``repaired`` text and ``doc`` (VARIANT)."""
     strict = _strict_json(F.col(body))
-    out = pages.withColumn("_strict", strict)
+    out = spread_small_input(pages).withColumn("_strict", strict)
     repaired = F.when(F.col("_strict").isNull(), repair_js(F.col(body)))
     out = out.withColumn("repaired", repaired)
     lenient = F.from_json(strip_trailing_commas(F.col("repaired")), "variant", _LENIENT)

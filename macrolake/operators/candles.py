@@ -6,10 +6,12 @@ after header normalisation), 'bad_timestamp' (a non-blank timestamp that does
 not parse) or 'bad_number' (a non-blank price cell that does not parse). All
 other current files load, one silver row per data line, repeats kept.
 
-Plan: the verdict is a per-file aggregate of two flags (partial aggregation,
-one row per file per task), and accepted lines are kept with a semi-join on
-file_id against that small verdict table, broadcast by adaptive execution
-when small. Lines are never shuffled by file to see their siblings.
+Plan: header layouts and verdicts are per-file tables, materialized once and
+broadcast when their row count is bounded. The verdict is a per-file
+aggregate of two flags (partial aggregation, one row per file per task);
+accepted lines are kept with a semi-join on file_id against it. Lines are
+read twice (verdict pass, load pass) but never shuffled by file to see
+their siblings.
 """
 
 from __future__ import annotations
@@ -17,20 +19,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.numbers import DECIMAL_PATTERN
 from ..functions.times import bar_time_ok, parse_bar_time
+from ..session import broadcast_if_small
 from ..sources.price_files import PRICE_COLUMNS, bind_cells, current_files, header_layouts
 
 REQUIRED = ["timestamp", *PRICE_COLUMNS]
 SILVER_CANDLE_COLUMNS = ["feed", "pair", "year", "timestamp", "open", "high", "low", "close",
                          "candle_volatility"]
 
-# A price cell: a plain decimal number with optional sign and exponent.
-PRICE_PATTERN = DECIMAL_PATTERN
+# Characters a price cell may hold: digits, sign, point and exponent. Any
+# other character (a suffix such as 'd', letters of 'NaN', '#VALUE!') makes
+# the cell unreadable even where a plain cast would accept it.
+NON_NUMERIC_CHARS = r"[^0-9eE+\-.]"
 
 
 def parse_price(cell: Column) -> Column:
-    return F.when(cell.rlike(PRICE_PATTERN), F.replace(cell, F.lit("_"), F.lit("")).try_cast("double"))
+    """A price cell as a double; NULL when it does not read as a decimal number."""
+    return F.when(~cell.rlike(NON_NUMERIC_CHARS), cell.try_cast("double"))
 
 
 def price_ok(cell: Column) -> Column:
@@ -44,20 +49,31 @@ def parse_candle_timestamps(cells: DataFrame) -> DataFrame:
                         bar_time_ok(F.col("timestamp")).alias("ok"))
 
 
-def _layouts(lines: DataFrame, timeframe: str) -> DataFrame:
+def current_layouts(lines: DataFrame, timeframe: str) -> tuple[DataFrame, DataFrame]:
+    """(lines of the timeframe, header layouts of its current files).
+
+    The layouts (one row per current file) are materialized once and
+    broadcast when their row count is bounded, so data lines are bound to
+    their headers without being shuffled.
+    """
     lines = lines.filter(F.col("timeframe") == timeframe)
-    return lines, header_layouts(lines, current_files(lines, timeframe))
+    return lines, broadcast_if_small(header_layouts(lines, current_files(lines, timeframe)))
 
 
-def file_verdicts(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
-    """Every current file of the timeframe with its rejection reason (NULL when accepted)."""
-    lines, layouts = _layouts(lines, timeframe)
-    cells = bind_cells(lines, layouts)
+def verdicts_from(cells: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Each layout's file with its rejection reason (NULL when accepted).
+
+    Cells are bound, trimmed and NULL when empty, so a cell is bad exactly
+    when it is present and does not parse.
+    """
+    bad_time = F.col("timestamp").isNotNull() & parse_bar_time(F.col("timestamp")).isNull()
+    bad_price = F.lit(False)
+    for c in PRICE_COLUMNS:
+        bad_price = bad_price | (F.col(c).isNotNull() & parse_price(F.col(c)).isNull())
     flags = (cells.groupBy("file_id")
              .agg(F.count(F.lit(1)).alias("data_lines"),
-                  F.bool_or(~bar_time_ok(F.col("timestamp"))).alias("bad_timestamp"),
-                  F.bool_or(~(price_ok(F.col("open")) & price_ok(F.col("high"))
-                              & price_ok(F.col("low")) & price_ok(F.col("close")))).alias("bad_number")))
+                  F.bool_or(bad_time).alias("bad_timestamp"),
+                  F.bool_or(bad_price).alias("bad_number")))
     missing = F.lit(False)
     for c in REQUIRED:
         missing = missing | (F.col(f"pos_{c}") == 0)
@@ -69,6 +85,12 @@ def file_verdicts(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
             .select("file_id", "feed", "pair", "year", "timeframe", reason.alias("reason")))
 
 
+def file_verdicts(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
+    """Every current file of the timeframe with its rejection reason (NULL when accepted)."""
+    lines, layouts = current_layouts(lines, timeframe)
+    return verdicts_from(bind_cells(lines, layouts), layouts)
+
+
 def quarantine_files(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
     """Rejected current files with their reason."""
     return file_verdicts(lines, timeframe).filter(F.col("reason").isNotNull())
@@ -83,8 +105,12 @@ def candles_from_cells(cells: DataFrame) -> DataFrame:
 
 
 def build_candles(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
-    """Silver candles of the accepted current files of one timeframe."""
-    lines, layouts = _layouts(lines, timeframe)
-    accepted = file_verdicts(lines, timeframe).filter(F.col("reason").isNull()).select("file_id")
-    cells = bind_cells(lines, layouts.join(accepted, "file_id", "left_semi"))
-    return candles_from_cells(cells).select(*SILVER_CANDLE_COLUMNS)
+    """Silver candles of the accepted current files of one timeframe.
+
+    The layouts are derived once; the bound cells feed both the per-file
+    verdict aggregate and, through a semi-join on accepted file ids, the rows.
+    """
+    lines, layouts = current_layouts(lines, timeframe)
+    cells = bind_cells(lines, layouts)
+    accepted = broadcast_if_small(verdicts_from(cells, layouts).filter(F.col("reason").isNull()).select("file_id"))
+    return candles_from_cells(cells.join(accepted, "file_id", "left_semi")).select(*SILVER_CANDLE_COLUMNS)

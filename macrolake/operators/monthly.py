@@ -23,18 +23,27 @@ def monthly_rollup(gold: DataFrame, impact_mode: str = "exact") -> DataFrame:
     (smallest value on ties); last_close: candle_close at the latest event_time
     among rows with a close (largest on ties). Sums of no values are 0; the mean
     of no values is NULL.
+
+    Two hash-aggregate phases: per (pair, month, event_time) the smallest open,
+    largest close and partial sums; then per (pair, month) the open of the
+    earliest and the close of the latest event time. Ties are settled in the
+    first phase, so the second orders by a plain timestamp.
     """
-    open_c, close_c = F.col("candle_open"), F.col("candle_close")
-    first_key = F.when(open_c.isNotNull(), F.struct(F.col("event_time"), open_c))
-    last_key = F.when(close_c.isNotNull(), F.struct(F.col("event_time"), close_c))
-    return (gold.withColumn("year_month", year_month(F.col("event_time")))
-            .groupBy("pair", "year_month")
-            .agg(F.coalesce(F.sum("surprise_factor"), F.lit(0.0)).alias("total_surprise"),
-                 F.avg("surprise_factor").alias("avg_surprise"),
-                 F.count_if(impact_code(F.col("impact"), impact_mode) == 2).cast("long").alias("high_impact_count"),
-                 F.min_by(open_c, first_key).alias("first_open"),
-                 F.max_by(close_c, last_key).alias("last_close"),
-                 F.coalesce(F.sum("price_change_label"), F.lit(0.0)).alias("total_move"))
+    code = impact_code(F.col("impact"), impact_mode)
+    per_time = (gold.withColumn("year_month", year_month(F.col("event_time")))
+                .groupBy("pair", "year_month", "event_time")
+                .agg(F.sum("surprise_factor").alias("s_sum"), F.count("surprise_factor").alias("s_n"),
+                     F.count_if(code == 2).alias("high"),
+                     F.min("candle_open").alias("t_open"), F.max("candle_close").alias("t_close"),
+                     F.sum("price_change_label").alias("m_sum")))
+    t = F.col("event_time")
+    return (per_time.groupBy("pair", "year_month")
+            .agg(F.coalesce(F.sum("s_sum"), F.lit(0.0)).alias("total_surprise"),
+                 F.try_divide(F.sum("s_sum"), F.sum("s_n")).alias("avg_surprise"),
+                 F.sum("high").cast("long").alias("high_impact_count"),
+                 F.min_by("t_open", F.when(F.col("t_open").isNotNull(), t)).alias("first_open"),
+                 F.max_by("t_close", F.when(F.col("t_close").isNotNull(), t)).alias("last_close"),
+                 F.coalesce(F.sum("m_sum"), F.lit(0.0)).alias("total_move"))
             .withColumn("this_month_trend", F.col("last_close") - F.col("first_open")))
 
 

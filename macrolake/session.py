@@ -20,16 +20,19 @@ TUNING_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # AQE turns a shuffle join into a broadcast join only when the side it
-    # measured at runtime is below this size; otherwise the join stays a
-    # sort-merge join. This is the size check behind every small-side join.
+    # No broadcast from static size estimates: a filtered scan of a huge
+    # table can look small before it runs. AQE turns a shuffle join into a
+    # broadcast join only when the side it measured at runtime is below the
+    # adaptive threshold; otherwise the join stays a sort-merge join. This is
+    # the size check behind every small-side join.
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
 }
 
 
 def configure(spark: SparkSession) -> SparkSession:
-    """Apply the settings the lake's results depend on to a running session."""
-    for key, value in REQUIRED_CONF.items():
+    """Apply the settings the lake's results and plans depend on to a running session."""
+    for key, value in {**REQUIRED_CONF, **TUNING_CONF}.items():
         spark.conf.set(key, value)
     return spark
 
@@ -71,3 +74,36 @@ def work_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder under the shared work root for one run of a job."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def spread_small_input(frame):
+    """Spread a frame over all task slots when it has fewer partitions than slots.
+
+    Small inputs often arrive as one Parquet row group, which Spark reads in a
+    single task; CPU-heavy parsing would then use one core. Spreading the
+    narrow projection about to be parsed costs one small shuffle. Large inputs
+    arrive as many splits, so this returns them unchanged and adds no shuffle.
+    """
+    slots = frame.sparkSession.sparkContext.defaultParallelism
+    if frame.rdd.getNumPartitions() < slots:
+        return frame.repartition(slots)
+    return frame
+
+
+# Largest per-file or per-partition table broadcast to every task: at about
+# 200 bytes a row, 500,000 rows stay near 100 MB.
+BROADCAST_MAX_ROWS = 500_000
+
+
+def broadcast_if_small(frame, max_rows: int = BROADCAST_MAX_ROWS):
+    """Materialize a small lookup table and broadcast it only when its row count is bounded.
+
+    The table is checkpointed to the shared checkpoint folder (reused by every
+    later join, and recoverable if an executor is lost), then counted. Under
+    ``max_rows`` it is marked for broadcast; above it, joins with it stay
+    shuffle joins.
+    """
+    from pyspark.sql import functions as F
+    work_root(frame.sparkSession)
+    frozen = frame.checkpoint(eager=True)
+    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen

@@ -3,13 +3,13 @@
 A fetch can land when its body holds an object (contains '{'). Each
 (source, year, month) lands one document: by default its earliest landable
 fetch, since a rerun skips months already present. Choosing the landed page
-is an aggregate over page ids only; bodies are fetched back with a semi-join,
-so large bodies never cross a shuffle as part of an aggregation buffer.
+is a window over fetch metadata only (a month's fetches are few); bodies are
+fetched back with a semi-join on page_id, so bodies never cross a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -28,16 +28,15 @@ def choose_landed(pages: DataFrame, which: str = "earliest") -> DataFrame:
     normal run). ``latest``: the latest fetched_at, ties to the larger page_id
     (a month invalidated for rebuild refetches its newest page).
     """
-    order = F.struct("fetched_at", "page_id")
     if which == "earliest":
-        pick = F.min(order)
+        order = [F.col("fetched_at").asc(), F.col("page_id").asc()]
     elif which == "latest":
-        pick = F.max(order)
+        order = [F.col("fetched_at").desc(), F.col("page_id").desc()]
     else:
         raise ValueError("which must be 'earliest' or 'latest'")
-    chosen = (landable(pages.select(*MONTH_KEYS, "page_id", "fetched_at", "body"))
-              .groupBy(*MONTH_KEYS).agg(pick.alias("k"))
-              .select(F.col("k.page_id").alias("page_id")))
+    fetches = landable(pages.select(*MONTH_KEYS, "page_id", "fetched_at", "body")).drop("body")
+    chosen = (fetches.withColumn("_rank", F.row_number().over(Window.partitionBy(*MONTH_KEYS).orderBy(*order)))
+              .filter(F.col("_rank") == 1).select("page_id"))
     return (pages.join(chosen, "page_id", "left_semi")
             .select(*MONTH_KEYS, "page_id", "fetched_at", "body"))
 

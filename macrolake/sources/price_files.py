@@ -15,10 +15,11 @@ no join key is hot.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.text import is_blank
+from ..functions.text import is_blank, trim_space
+from ..session import spread_small_input
 
 PARTITION_KEYS = ["feed", "pair", "year", "timeframe"]
 # Columns a price file may carry, after header normalisation.
@@ -28,24 +29,28 @@ PRICE_COLUMNS = ["open", "high", "low", "close"]
 
 def without_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r\z", "")
+    return F.when(line.endswith("\r"), F.substring(line, F.lit(1), F.length(line) - 1)).otherwise(line)
+
+
+def _newest_first() -> Window:
+    """Order of landings within a partition: latest landed_at first, ties to the larger file_id."""
+    return Window.partitionBy(*PARTITION_KEYS).orderBy(F.col("landed_at").desc(), F.col("file_id").desc())
 
 
 def file_inventory(lines: DataFrame) -> DataFrame:
     """One row per landed file: header, data-line and byte counts, and is_current.
 
-    bytes counts each line's UTF-8 length plus its newline.
+    bytes counts each line's UTF-8 length plus its newline. The per-file
+    aggregate is a hash aggregate that combines map-side; the window that marks
+    the current file runs over that small per-file table only.
     """
-    files = (lines.groupBy("file_id", *PARTITION_KEYS, "landed_at")
-             .agg(F.max(F.when(F.col("line_no") == 0, F.col("line"))).alias("header"),
-                  F.count_if((F.col("line_no") > 0) & ~is_blank(without_cr(F.col("line"))))
-                  .cast("long").alias("data_lines"),
-                  F.sum(F.octet_length("line") + 1).cast("long").alias("bytes")))
-    newest = (files.groupBy(*PARTITION_KEYS)
-              .agg(F.max(F.struct("landed_at", "file_id")).alias("k"))
-              .select(F.col("k.file_id").alias("current_id")))
-    return (files.join(newest, files.file_id == newest.current_id, "left")
-            .withColumn("is_current", F.col("current_id").isNotNull())
+    counts = (lines.groupBy("file_id", *PARTITION_KEYS, "landed_at")
+              .agg(F.count_if((F.col("line_no") > 0) & ~is_blank(without_cr(F.col("line"))))
+                   .cast("long").alias("data_lines"),
+                   F.sum(F.octet_length("line") + 1).cast("long").alias("bytes")))
+    headers = lines.filter(F.col("line_no") == 0).select("file_id", F.col("line").alias("header"))
+    files = counts.join(headers, "file_id", "left")
+    return (files.withColumn("is_current", F.row_number().over(_newest_first()) == 1)
             .select("file_id", "feed", "pair", "year", "timeframe", "landed_at", "header",
                     "data_lines", "bytes", "is_current"))
 
@@ -53,22 +58,21 @@ def file_inventory(lines: DataFrame) -> DataFrame:
 def current_files(lines: DataFrame, timeframe: str | None = "h1") -> DataFrame:
     """The current file of each partition: (file_id, feed, pair, year, timeframe, landed_at).
 
-    Computed from file metadata only; the line text is not read.
+    Computed from file metadata only (the line text is not read): a distinct
+    over per-line metadata, then a window over the per-file table.
     """
     meta = lines.select("file_id", *PARTITION_KEYS, "landed_at")
     if timeframe is not None:
         meta = meta.filter(F.col("timeframe") == timeframe)
-    return (meta.groupBy(*PARTITION_KEYS)
-            .agg(F.max(F.struct("landed_at", "file_id")).alias("k"))
-            .select(F.col("k.file_id").alias("file_id"), *PARTITION_KEYS,
-                    F.col("k.landed_at").alias("landed_at")))
+    return (meta.distinct()
+            .withColumn("_rank", F.row_number().over(_newest_first()))
+            .filter(F.col("_rank") == 1).drop("_rank"))
 
 
 def header_names(header: Column) -> Column:
     """Normalised header names: split on commas, lower-cased, trimmed, with
     'local time', else 'date', renamed to 'timestamp'."""
-    raw = F.transform(F.split(without_cr(header), ","),
-                      lambda n: F.regexp_replace(F.lower(n), r"(?U)^\s+|\s+$", ""))
+    raw = F.transform(F.split(without_cr(header), ","), lambda n: trim_space(F.lower(n)))
     has_local = F.array_contains(raw, "local time")
     return F.transform(raw, lambda n: F.when(n == "local time", F.lit("timestamp"))
                        .when((n == "date") & ~has_local, F.lit("timestamp"))
@@ -90,16 +94,16 @@ def bind_cells(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
     Cells are trimmed; an empty cell or a column absent from the header is NULL.
     """
-    data = (lines.filter(F.col("line_no") > 0)
-            .select("file_id", "line_no", without_cr(F.col("line")).alias("text"))
-            .filter(~is_blank(F.col("text"))))
-    joined = data.join(layouts, "file_id")
-    cells = F.split(F.col("text"), ",")
+    data = spread_small_input(lines.filter(F.col("line_no") > 0)
+                              .select("file_id", "line_no", without_cr(F.col("line")).alias("text"))
+                              .filter(~is_blank(F.col("text"))))
+    # Each line is split once; cells are then picked from the array by position.
+    joined = data.join(layouts, "file_id").withColumn("_cells", F.split(F.col("text"), ",", -1))
+    cells = F.col("_cells")
 
     def cell(name: str) -> Column:
         pos = F.col(f"pos_{name}")
-        value = F.regexp_replace(F.try_element_at(cells, pos), r"(?U)^\s+|\s+$", "")
-        return F.when(pos > 0, F.when(value != "", value)).alias(name)
+        return F.when(pos > 0, F.nullif(trim_space(F.try_element_at(cells, pos)), F.lit(""))).alias(name)
 
     return joined.select("file_id", "line_no", "feed", "pair", "year", "timeframe",
                          *[cell(c) for c in CELL_COLUMNS],

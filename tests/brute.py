@@ -291,10 +291,11 @@ def bar_time(cell):
 
 
 def price(cell):
+    """A price reads when it is a decimal number made of digits, sign, point and exponent."""
     if cell is None:
         return None, True
-    if re.fullmatch(r"[+-]?(?:[0-9](?:_?[0-9])*(?:\.(?:[0-9](?:_?[0-9])*)?)?|\.[0-9](?:_?[0-9])*)(?:[eE][+-]?[0-9](?:_?[0-9])*)?", cell):
-        return float(cell.replace("_", "")), True
+    if re.fullmatch(r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?", cell):
+        return float(cell), True
     return None, False
 
 
