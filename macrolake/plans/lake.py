@@ -166,6 +166,18 @@ def remove_partition_folders(spark: SparkSession, paths: list[str]) -> list[str]
     return removed
 
 
+def replace_table(spark: SparkSession, frame: DataFrame, path: str, schema) -> None:
+    """Overwrite the table at ``path`` with ``frame``, which may itself read that table.
+
+    The new contents are first written to a staging folder made for this
+    call, then copied over the table; the staging folder is removed after.
+    """
+    staging = f"{path.rstrip('/')}.staging"
+    frame.coalesce(1).write.mode("overwrite").parquet(staging)
+    spark.read.schema(schema).parquet(staging).coalesce(1).write.mode("overwrite").parquet(path)
+    remove_partition_folders(spark, [staging])
+
+
 # ---------------------------------------------------------------- catalog
 
 SILVER_DDL = {

@@ -98,12 +98,12 @@ BROADCAST_MAX_ROWS = 500_000
 def broadcast_if_small(frame, max_rows: int = BROADCAST_MAX_ROWS):
     """Materialize a small lookup table and broadcast it only when its row count is bounded.
 
-    The table is checkpointed to the shared checkpoint folder (reused by every
-    later join, and recoverable if an executor is lost), then counted. Under
-    ``max_rows`` it is marked for broadcast; above it, joins with it stay
-    shuffle joins.
+    The table is persisted (memory, spilling to disk) and counted, so every
+    later join reuses it; a lost executor's blocks are recomputed from the
+    table's lineage. Under ``max_rows`` it is marked for broadcast; above it,
+    joins with it stay shuffle joins.
     """
+    from pyspark import StorageLevel
     from pyspark.sql import functions as F
-    work_root(frame.sparkSession)
-    frozen = frame.checkpoint(eager=True)
-    return F.broadcast(frozen) if frozen.count() <= max_rows else frozen
+    kept = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    return F.broadcast(kept) if kept.count() <= max_rows else kept
