@@ -122,7 +122,7 @@ def land_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake,
                          include_last_day: bool = False) -> DataFrame:
     """Land in-year bars of the first request per (feed, pair, year) not landed yet, as headed CSV."""
     bars = landed_download_bars(downloads, include_last_day)
-    existing = read_or_empty(spark, lake.bronze_prices, BRONZE_PRICE_SCHEMA, fmt="csv") \
+    existing = read_or_empty(spark, lake.bronze_prices, BRONZE_PRICE_SCHEMA, fmt="csv", header="true") \
         .select(*BRONZE_PRICE_PARTITIONS).distinct()
     new_parts = freeze(bars.select(*BRONZE_PRICE_PARTITIONS).distinct()
                        .join(existing, BRONZE_PRICE_PARTITIONS, "left_anti"))
@@ -136,7 +136,7 @@ def land_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake,
 
 def bronze_price_bars(spark: SparkSession, lake: Lake) -> DataFrame:
     """Landed download bars read back with their header."""
-    return (read_or_empty(spark, lake.bronze_prices, BRONZE_PRICE_SCHEMA, fmt="csv")
+    return (read_or_empty(spark, lake.bronze_prices, BRONZE_PRICE_SCHEMA, fmt="csv", header="true")
             .select(*BRONZE_PRICE_PARTITIONS, *BRONZE_PRICE_COLUMNS))
 
 

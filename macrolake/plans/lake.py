@@ -84,10 +84,10 @@ def _is_missing_path(err: Exception) -> bool:
     return "PATH_NOT_FOUND" in text or "Path does not exist" in text
 
 
-def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet") -> DataFrame:
+def read_or_empty(spark: SparkSession, path: str, schema, fmt: str = "parquet", **options) -> DataFrame:
     """Read a folder with a declared schema; a folder that does not exist is an empty table."""
     try:
-        return spark.read.schema(schema).format(fmt).load(path)
+        return spark.read.schema(schema).format(fmt).options(**options).load(path)
     except AnalysisException as err:
         if not _is_missing_path(err):
             raise

@@ -148,3 +148,34 @@ def invalidate_and_rebuild(spark: SparkSession, pages: DataFrame, lines: DataFra
                    .join(now, "partition", "left")
                    .select("table_name", "partition", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
     return out[0].unionByName(out[1])
+
+
+# Reference SQL (DuckDB) for partition planning over the configured range
+# 2023-01-01 to 2026-02-28; tests compare the jobs with it.
+UNDERSIZED_PARTITIONS_SQL = """
+WITH h1 AS (SELECT * FROM price_lines WHERE timeframe = 'h1'),
+files AS (SELECT file_id, feed, pair, year, landed_at, sum(octet_length(encode(line)) + 1) AS bytes
+          FROM h1 GROUP BY ALL),
+cur AS (SELECT feed, pair, year, arg_max(bytes, (landed_at, file_id)) AS bytes FROM files GROUP BY ALL),
+expected AS (SELECT DISTINCT feed, pair, CAST(y AS VARCHAR) AS year
+             FROM h1, range(2023, 2027) t(y))
+SELECT e.feed, e.pair, e.year, coalesce(c.bytes, 0) AS bytes, NOT (coalesce(c.bytes, 0) > 5000) AS reload
+FROM expected e LEFT JOIN cur c USING (feed, pair, year)
+"""
+
+PENDING_PARTITIONS_SQL = """
+WITH months AS (
+    SELECT strftime(d, '%Y') AS year, strftime(d, '%m') AS month
+    FROM range(DATE '2023-01-01', DATE '2026-02-28' + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(d)),
+cal AS (
+    SELECT 'calendar' AS kind, s.source AS owner, m.year, m.month, NULL AS pair
+    FROM (SELECT DISTINCT source FROM calendar_pages) s, months m
+    WHERE NOT EXISTS (SELECT 1 FROM calendar_pages p WHERE p.source = s.source AND p.year = m.year
+                      AND p.month = m.month AND contains(p.body, '{'))),
+px AS (
+    SELECT 'prices' AS kind, o.feed AS owner, CAST(y AS VARCHAR) AS year, NULL AS month, o.pair
+    FROM (SELECT DISTINCT feed, pair FROM price_lines) o, range(2023, 2027) t(y)
+    WHERE NOT EXISTS (SELECT 1 FROM price_lines l WHERE l.timeframe = 'h1' AND l.feed = o.feed
+                      AND l.pair = o.pair AND l.year = CAST(y AS VARCHAR)))
+SELECT * FROM cal UNION ALL SELECT * FROM px
+"""

@@ -59,3 +59,30 @@ def landed_download_bars(downloads: DataFrame, include_last_day: bool = False) -
                      .select(F.col("k.request_id").alias("request_id")))
     return (bars.join(first_request, "request_id", "left_semi")
             .select(*BRONZE_PRICE_PARTITIONS, *BRONZE_PRICE_COLUMNS))
+
+
+# Reference SQL (DuckDB, over the input table quote_downloads) stating what
+# standardize_feed_bars and the landed bars return; tests compare with it.
+STANDARDIZED_BARS_SQL = """
+SELECT request_id, regexp_replace(symbol, '=X$', '') AS pair,
+       timezone('UTC', "Datetime") AS timestamp,
+       "Open" AS open, "High" AS high, "Low" AS low, "Close" AS close, CAST("Volume" AS DOUBLE) AS volume
+FROM quote_downloads
+"""
+
+LANDED_BARS_SQL = """
+WITH bars AS (
+    SELECT request_id, feed, year, requested_at, regexp_replace(symbol, '=X$', '') AS pair,
+           timezone('UTC', "Datetime") AS ts, "Open" AS open, "High" AS high, "Low" AS low, "Close" AS close,
+           CAST("Volume" AS DOUBLE) AS volume
+    FROM quote_downloads),
+in_year AS (
+    SELECT * FROM bars
+    WHERE ts >= make_timestamp(CAST(year AS INT), 1, 1, 0, 0, 0)
+      AND ts < make_timestamp(CAST(year AS INT), 12, 31, 0, 0, 0)),
+first_request AS (
+    SELECT feed, pair, year, arg_min(request_id, (requested_at, request_id)) AS request_id
+    FROM in_year GROUP BY feed, pair, year)
+SELECT i.feed, i.pair, i.year, i.ts AS timestamp, i.open, i.high, i.low, i.close, i.volume
+FROM in_year i JOIN first_request f USING (request_id)
+"""

@@ -123,3 +123,20 @@ def scan_candle_files(lines: DataFrame, pairs: list[str] | None = None, year: st
     lines = lines.filter(F.col("timeframe") == timeframe)
     layouts = header_layouts(lines, current_files(lines, timeframe))
     return bind_cells(lines, layouts).select("file_id", "line_no", "feed", "pair", "year", *CELL_COLUMNS)
+
+
+# Reference SQL (DuckDB, over the input table price_lines) stating what
+# file_inventory returns; tests compare with it.
+FILE_INVENTORY_SQL = """
+WITH files AS (
+    SELECT file_id, feed, pair, year, timeframe, landed_at,
+           max(CASE WHEN line_no = 0 THEN line END) AS header,
+           count(*) FILTER (WHERE line_no > 0
+               AND trim(regexp_replace(line, '\\r$', ''), ' \t\n\r\f' || chr(11)) <> '') AS data_lines,
+           sum(octet_length(encode(line)) + 1) AS bytes
+    FROM price_lines GROUP BY ALL)
+SELECT file_id, feed, pair, year, timeframe, landed_at, header, data_lines, bytes,
+       row_number() OVER (PARTITION BY feed, pair, year, timeframe ORDER BY landed_at DESC, file_id DESC) = 1
+           AS is_current
+FROM files
+"""

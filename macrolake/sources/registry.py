@@ -62,3 +62,34 @@ def registry_report(registry: DataFrame) -> DataFrame:
         F.concat(F.date_format("forecast_generated_at", "yyyy-MM-dd HH:mm"), F.lit(" UTC")).alias("generated_text"),
         "year")
         .orderBy(F.col("year").desc(), F.col("current_month").desc(), F.col("pair").asc()))
+
+
+# Reference SQL (DuckDB, over the input table published_forecasts) stating
+# what the registry reports return; tests compare the jobs with it.
+REGISTRY_ROWS_SQL = """
+SELECT pair, forecast_generated_at, current_month, predicted_next_month_trend, year
+FROM published_forecasts
+"""
+
+LATEST_FORECASTS_SQL = """
+WITH y AS (SELECT max(year) AS y FROM published_forecasts),
+     m AS (SELECT max(current_month) AS m FROM published_forecasts, y WHERE year = y.y)
+SELECT pair, forecast_generated_at, current_month, predicted_next_month_trend, year
+FROM published_forecasts, y, m
+WHERE year = y.y AND current_month = m.m
+"""
+
+TREND_DIRECTION_SQL = f"""
+SELECT pair, current_month, predicted_next_month_trend,
+       CASE WHEN predicted_next_month_trend > 0 THEN 'Bullish' ELSE 'Bearish' END AS direction,
+       CASE WHEN predicted_next_month_trend > 0 THEN 1 ELSE 0 END AS up
+FROM ({LATEST_FORECASTS_SQL}) latest
+"""
+
+REGISTRY_REPORT_SQL = """
+SELECT pair, current_month, predicted_next_month_trend,
+       printf('%.4f', predicted_next_month_trend) AS trend_text,
+       strftime(forecast_generated_at, '%Y-%m-%d %H:%M') || ' UTC' AS generated_text,
+       year
+FROM published_forecasts
+"""
