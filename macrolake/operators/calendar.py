@@ -19,7 +19,7 @@ from ..functions.codes import currency_of, is_market_moving_impact
 from ..functions.numbers import parse_macro_number
 from ..functions.text import repair_js, strip_html, strip_trailing_commas
 from ..functions.times import eastern_to_utc, eastern_wall_time
-from ..session import spread_small_input
+from ..session import computed_once, spread_small_input
 
 PAGE_KEYS = ["page_id", "source", "year", "month"]
 EVENT_KEYS = ["page_id", "day_index", "event_index"]
@@ -106,82 +106,90 @@ def flatten_events(decoded: DataFrame) -> DataFrame:
         *[field_text(ev, key).alias(name) for key, name in EVENT_FIELDS])
 
 
-def _non_empty_string(ev: Column, key: str) -> Column:
-    return field_is_string(ev, key) & (field_text(ev, key) != "")
+def _text_and_kind(ev: Column, key: str) -> list[Column]:
+    """The field's text (NULL when missing or JSON null), whether it is a JSON string, and whether the key exists."""
+    value = field(ev, key)
+    return [field_text(ev, key).alias(f"{key}_t"),
+            (F.schema_of_variant(value) == "STRING").alias(f"{key}_s"),
+            value.isNotNull().alias(f"{key}_k")]
 
 
-def resolved_title_field(ev: Column) -> tuple[Column, Column]:
-    """(text, is_string) of the title: name when a non-empty string, else title."""
-    use_name = F.coalesce(_non_empty_string(ev, "name"), F.lit(False))
-    text = F.when(use_name, field_text(ev, "name")).otherwise(field_text(ev, "title"))
-    is_string = F.when(use_name, F.lit(True)).otherwise(field_is_string(ev, "title"))
-    return text, is_string
+def event_fields(events: DataFrame) -> DataFrame:
+    """Step 1: each source field read once from the event document."""
+    ev = F.col("ev")
+    keys = ["name", "title", "country", "date", "timeLabel", "impactTitle", "impactName",
+            "actual", "forecast", "previous"]
+    cols = [c for k in keys for c in _text_and_kind(ev, k)]
+    return events.select(*[c for c in events.columns if c != "ev"], *cols)
 
 
-def resolved_impact(ev: Column) -> Column:
-    """impactTitle when a non-empty string, else impactName as it is."""
-    use_title = F.coalesce(_non_empty_string(ev, "impactTitle"), F.lit(False))
-    return F.when(use_title, field_text(ev, "impactTitle")).otherwise(field_text(ev, "impactName"))
+def _non_empty_string(key: str) -> Column:
+    return F.coalesce(F.col(f"{key}_s") & (F.col(f"{key}_t") != ""), F.lit(False))
 
 
-def resolved_country(ev: Column) -> Column:
-    """The country string as is: '' when the key is missing, NULL when JSON null."""
-    value = field(ev, "country")
-    return F.when(value.isNull(), F.lit("")).otherwise(field_text(ev, "country"))
+def resolved_fields(fields: DataFrame) -> DataFrame:
+    """Step 2: title (name when a non-empty string, else title), impact and country.
 
+    impact: impactTitle when a non-empty string, else impactName as it is.
+    country: the string as is, '' when the key is missing, NULL when JSON null.
+    """
+    use_name = _non_empty_string("name")
+    return fields.select(
+        "*",
+        F.when(use_name, F.col("name_t")).otherwise(F.col("title_t")).alias("raw_title"),
+        F.when(use_name, F.lit(True)).otherwise(F.col("title_s")).alias("raw_title_s"),
+        F.when(_non_empty_string("impactTitle"), F.col("impactTitle_t"))
+        .otherwise(F.col("impactName_t")).alias("impact"),
+        F.when(~F.col("country_k"), F.lit("")).otherwise(F.col("country_t")).alias("country"))
 
-def resolve_event_fields(events: DataFrame) -> DataFrame:
-    ev = F.col("ev")
-    title, _ = resolved_title_field(ev)
-    return events.select(*EVENT_KEYS, title.alias("raw_title"), resolved_impact(ev).alias("impact"),
-                         resolved_country(ev).alias("country"))
 
+def cleaned_fields(resolved: DataFrame) -> DataFrame:
+    """Step 3: title and value texts cleaned of markup."""
+    return resolved.select(
+        "*", strip_html(F.col("raw_title"), F.col("raw_title_s")).alias("title"),
+        *[strip_html(F.col(f"{k}_t"), F.col(f"{k}_s")).alias(f"{k}_text") for k in ("actual", "forecast", "previous")])
 
-def cleaned_title(ev: Column) -> Column:
-    title, is_string = resolved_title_field(ev)
-    return strip_html(title, is_string)
 
+def typed_fields(cleaned: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
+    """Step 4: numbers, local wall time and currency."""
+    return cleaned.select(
+        "*", *[parse_macro_number(F.col(f"{k}_text")).alias(k) for k in ("actual", "forecast", "previous")],
+        eastern_wall_time(F.col("date_t"), F.col("timeLabel_t")).alias("local_time"),
+        currency_of(F.col("country"), mapping).alias("currency"))
 
-def cleaned_value(ev: Column, key: str) -> Column:
-    return strip_html(field_text(ev, key), field_is_string(ev, key))
+
+def resolve_event_fields(events: DataFrame) -> DataFrame:
+    return resolved_fields(event_fields(events)).select(*EVENT_KEYS, "raw_title", "impact", "country")
 
 
 def strip_html_fields(events: DataFrame) -> DataFrame:
-    ev = F.col("ev")
-    return events.select(*EVENT_KEYS, cleaned_title(ev).alias("title"),
-                         *[cleaned_value(ev, k).alias(f"{k}_text") for k in ("actual", "forecast", "previous")])
+    return cleaned_fields(resolved_fields(event_fields(events))).select(
+        *EVENT_KEYS, "title", "actual_text", "forecast_text", "previous_text")
 
 
 def parse_numbers(events: DataFrame) -> DataFrame:
-    ev = F.col("ev")
-    return events.select(*EVENT_KEYS, *[parse_macro_number(cleaned_value(ev, k)).alias(k)
-                                        for k in ("actual", "forecast", "previous")])
-
-
-def event_local_time(ev: Column) -> Column:
-    return eastern_wall_time(field_text(ev, "date"), field_text(ev, "timeLabel"))
+    return typed_fields(cleaned_fields(resolved_fields(event_fields(events)))).select(
+        *EVENT_KEYS, "actual", "forecast", "previous")
 
 
 def parse_event_times(events: DataFrame) -> DataFrame:
-    local = event_local_time(F.col("ev"))
+    local = eastern_wall_time(field_text(F.col("ev"), "date"), field_text(F.col("ev"), "timeLabel"))
     return (events.select(*EVENT_KEYS, local.alias("local_time"))
             .withColumn("datetime_utc", eastern_to_utc(F.col("local_time"))))
 
 
 def release_rows(events: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Silver calendar columns for every event, dated or not (datetime_utc may be NULL)."""
-    ev = F.col("ev")
-    values = events.select(
-        "page_id", "source", "year", "month", "day_index", "event_index",
-        cleaned_title(ev).alias("title"),
-        resolved_country(ev).alias("country"),
-        resolved_impact(ev).alias("impact"),
-        *[parse_macro_number(cleaned_value(ev, k)).alias(k) for k in ("actual", "forecast", "previous")],
-        event_local_time(ev).alias("local_time"))
-    return (values
-            .withColumn("currency", currency_of(F.col("country"), mapping))
-            .withColumn("surprise_factor", F.col("actual") - F.col("forecast"))
-            .withColumn("datetime_utc", eastern_to_utc(F.col("local_time"))))
+    """Silver calendar columns for every event, dated or not (datetime_utc may be NULL).
+
+    Built in steps whose expressions refer to the previous step's columns,
+    which keeps each expression small to optimize and compile.
+    """
+    typed = typed_fields(cleaned_fields(resolved_fields(event_fields(events))), mapping)
+    return computed_once(
+        typed, "page_id", "source", "year", "month", "day_index", "event_index", "title", "country", "currency",
+        "impact", "actual", "forecast", "previous",
+        (F.col("actual") - F.col("forecast")).alias("surprise_factor"),
+        eastern_to_utc(F.col("local_time")).alias("datetime_utc"))
 
 
 SILVER_CALENDAR_COLUMNS = ["source", "year", "month", "title", "country", "currency", "impact",

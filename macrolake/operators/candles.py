@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.times import bar_time_ok, parse_bar_time
-from ..session import broadcast_if_small
+from ..session import broadcast_if_small, computed_once
 from ..sources.price_files import PRICE_COLUMNS, bind_cells, current_files, header_layouts
 
 REQUIRED = ["timestamp", *PRICE_COLUMNS]
@@ -97,11 +97,10 @@ def quarantine_files(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
 
 
 def candles_from_cells(cells: DataFrame) -> DataFrame:
-    prices = {c: parse_price(F.col(c)) for c in PRICE_COLUMNS}
-    return cells.select(
-        "feed", "pair", "year", parse_bar_time(F.col("timestamp")).alias("timestamp"),
-        *[prices[c].alias(c) for c in PRICE_COLUMNS],
-        (prices["high"] - prices["low"]).alias("candle_volatility"))
+    prices = cells.select("feed", "pair", "year", parse_bar_time(F.col("timestamp")).alias("timestamp"),
+                          *[parse_price(F.col(c)).alias(c) for c in PRICE_COLUMNS])
+    return computed_once(prices, "feed", "pair", "year", "timestamp", *PRICE_COLUMNS,
+                         (F.col("high") - F.col("low")).alias("candle_volatility"))
 
 
 def build_candles(lines: DataFrame, timeframe: str = "h1") -> DataFrame:

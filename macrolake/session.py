@@ -107,3 +107,16 @@ def broadcast_if_small(frame, max_rows: int = BROADCAST_MAX_ROWS):
     from pyspark.sql import functions as F
     kept = frame.persist(StorageLevel.MEMORY_AND_DISK)
     return F.broadcast(kept) if kept.count() <= max_rows else kept
+
+
+def computed_once(frame, *columns):
+    """Select ``columns`` so that later filters cannot copy their expressions below this point.
+
+    Catalyst pushes filters (including inferred ``isnotnull`` join-key
+    filters) down through projections by inlining the projected expressions,
+    which evaluates costly parsing twice per row. Emitting the values through
+    a one-element generator pins them: a filter on generator output stays
+    above it, so each value is computed once.
+    """
+    from pyspark.sql import functions as F
+    return frame.select(F.inline(F.array(F.struct(*columns))))
