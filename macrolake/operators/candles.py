@@ -103,6 +103,12 @@ def candles_from_cells(cells: DataFrame) -> DataFrame:
                          (F.col("high") - F.col("low")).alias("candle_volatility"))
 
 
+def candles_of_files(lines: DataFrame, layouts: DataFrame, file_ids: DataFrame) -> DataFrame:
+    """Silver candles of the given files, bound through already derived layouts."""
+    cells = bind_cells(lines, layouts.join(file_ids, "file_id", "left_semi"))
+    return candles_from_cells(cells).select(*SILVER_CANDLE_COLUMNS)
+
+
 def build_candles(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
     """Silver candles of the accepted current files of one timeframe.
 

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.calendar import build_calendar, quarantine_pages
-from ..operators.candles import build_candles, file_verdicts
+from ..operators.candles import candles_of_files, current_layouts, verdicts_from
+from ..sources.price_files import bind_cells
 from ..schemas import BRONZE_PRICE_COLUMNS, BRONZE_PRICE_PARTITIONS, CALENDAR_COLUMNS, CANDLE_COLUMNS
 from ..session import work_root
 from ..sources.calendar_pages import (MONTH_KEYS, choose_landed, scan_bronze_documents,
@@ -94,15 +95,18 @@ def load_candles(spark: SparkSession, lines: DataFrame, lake: Lake, timeframe: s
     partition, rows) of partitions written now.
     """
     keys = TABLE_PARTITIONS["price_action"]
-    verdicts = freeze(file_verdicts(lines, timeframe))
+    tf_lines, layouts = current_layouts(lines, timeframe)
+    verdicts = freeze(verdicts_from(bind_cells(tf_lines, layouts), layouts))
     (verdicts.filter(F.col("reason").isNotNull()).coalesce(1)
      .write.mode("append").parquet(lake.quarantine("candle_files")))
-    accepted = verdicts.filter(F.col("reason").isNull()).select(*keys)
+    accepted = verdicts.filter(F.col("reason").isNull())
     if partitions is not None:
         accepted = accepted.join(partitions.select(*keys), keys, "left_semi")
-    targets = freeze(pending_targets(spark, lake, "price_action", accepted))
-    selected = lines.join(targets.select(*keys), keys, "left_semi")
-    rows = build_candles(selected, timeframe)
+    targets = freeze(pending_targets(spark, lake, "price_action", accepted.select(*keys)))
+    # Layouts and verdicts are derived once: the load binds only the accepted
+    # current files of pending partitions, without a second verdict pass.
+    files = accepted.join(targets, keys, "left_semi").select("file_id")
+    rows = candles_of_files(tf_lines, layouts, files)
     written = write_silver(spark, lake, "price_action", rows, targets)
     return written.select(F.lit("price_action").alias("table_name"), "partition", "rows")
 
