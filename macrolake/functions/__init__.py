@@ -1 +1 @@
-"""functions of the lake."""
+"""Column expressions: text cleaning, number and time parsing, fixed lookups."""

@@ -1 +1 @@
-"""operators of the lake."""
+"""DataFrame operators from raw pages and lines to silver, gold, monthly features, reports and models."""
