@@ -313,6 +313,11 @@ def surprise_direction_hit_rate(spark: SparkSession, tables_dir: str) -> DataFra
     return reports.surprise_direction_hit_rate(gold_rows(spark, tables_dir))
 
 
+def release_event_window(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Event study over 1, 4 and 24 hours after each market-moving release."""
+    return gld.release_event_window(silver_calendar(spark, tables_dir), silver_candles(spark, tables_dir))
+
+
 def pair_release_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     pairs = silver_candles(spark, tables_dir).select("pair").distinct()
     moving = cal.market_moving(silver_calendar(spark, tables_dir))

@@ -177,3 +177,25 @@ def test_pair_exposure(spark, silver):
             if b or q or n:
                 want.append((p, ym, b, q, n))
     _same(jobs.pair_release_exposure(spark, folder), want)
+
+
+def test_release_event_window(spark, silver):
+    folder, _, cal, candles, _ = silver
+    from datetime import timedelta
+    by_start = defaultdict(list)
+    closes = defaultdict(list)
+    for c in candles:
+        if c[3] is not None:
+            for leg in {c[1][0:3], c[1][3:6]}:
+                by_start[(leg, c[3])].append(c)
+            closes[(c[0], c[1], c[3])].append(c[7])
+    want = []
+    for r in _moving(cal):
+        hour = r[11].replace(minute=0, second=0, microsecond=0)
+        for c in by_start.get((r[5], hour), []):
+            for h in (1, 4, 24):
+                ends = closes.get((c[0], c[1], hour + timedelta(hours=h - 1)), [None])
+                for e in ends:
+                    move = None if e is None or c[4] is None else e - c[4]
+                    want.append((r[11], r[3], r[5], r[10], c[1], c[0], h, c[4], e, move))
+    _same(jobs.release_event_window(spark, folder), want)
