@@ -87,3 +87,19 @@ def test_invalidate_relands_latest_fetch(spark):
               .orderBy(F.col("fetched_at").desc(), F.col("page_id").desc()).first())
     assert [r.page_id for r in landed.collect()] == [newest.page_id]
     assert list(out) == [f"source={source}/year={year}/month={month}"]
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.1", "odd"])
+def test_bronze_documents_read_back_byte_identical(spark, folder_name):
+    folder = tables_dir(folder_name)
+    lake = Lake(tempfile.mkdtemp(prefix="macrolake-lake-test-"))
+    pages = tables.calendar_pages(spark, folder)
+    backfill.land_calendar_pages(spark, pages, lake)
+    landed = {(r.source, r.year, r.month): r.body for r in
+              jobs.pages_src.choose_landed(pages).collect()}
+    scanned = {(r.source, r.year, r.month): r.payload for r in
+               jobs.pages_src.scan_bronze_documents(spark, lake.bronze_calendar).collect()}
+    assert scanned == landed
+    some_year = sorted(landed)[0][1]
+    only = jobs.pages_src.scan_bronze_documents(spark, lake.bronze_calendar, [some_year, "1999"]).collect()
+    assert {(r.source, r.year, r.month) for r in only} == {k for k in landed if k[1] == some_year}
