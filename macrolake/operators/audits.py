@@ -16,32 +16,30 @@ CANDLE_PARTITION = ["feed", "pair", "year"]
 def candle_coverage_gaps(candles: DataFrame) -> DataFrame:
     """Per silver partition: repeated bars, bars off the hour and the longest gap.
 
-    Counts come from a partial aggregate. The longest gap needs consecutive
-    distinct timestamps: bars are first reduced to distinct times per
-    partition (a partition is one landed file, so its distinct times are
-    bounded by one year of bars), then a lag window over them gives the gaps.
+    One pass over the candles counts rows per (partition, timestamp), NULL
+    timestamps included; everything else comes from that table. The longest
+    gap needs consecutive distinct timestamps: a lag window over the distinct
+    times of a partition, which is one landed file, so a partition's distinct
+    times are bounded by one year of bars.
     """
     ts = F.col("timestamp")
-    counts = (candles.groupBy(*CANDLE_PARTITION)
-              .agg(F.count(F.lit(1)).cast("long").alias("bars"),
-                   F.count_if(ts.isNull()).cast("long").alias("null_times"),
-                   F.min(ts).alias("first_bar"), F.max(ts).alias("last_bar")))
-    times = candles.filter(ts.isNotNull()).select(*CANDLE_PARTITION, "timestamp").distinct()
-    gap = (F.unix_micros(ts.cast("timestamp"))
-           - F.unix_micros(F.lag(ts).over(Window.partitionBy(*CANDLE_PARTITION).orderBy(ts)).cast("timestamp")))
-    per_time = (times.withColumn("gap_hours", gap / F.lit(3_600_000_000.0))
-                .groupBy(*CANDLE_PARTITION)
-                .agg(F.count(F.lit(1)).cast("long").alias("distinct_times"),
-                     F.count_if((F.minute(ts) != 0) | (F.second(ts) != 0)).cast("long").alias("off_hour"),
-                     F.coalesce(F.max("gap_hours"), F.lit(0.0)).alias("max_gap_hours")))
-    out = counts.join(per_time, CANDLE_PARTITION, "left")
-    distinct_times = F.coalesce(F.col("distinct_times"), F.lit(0)).cast("long")
+    per_time = candles.groupBy(*CANDLE_PARTITION, "timestamp").agg(F.count(F.lit(1)).alias("n"))
+    previous = F.lag(ts).over(Window.partitionBy(*CANDLE_PARTITION).orderBy(ts))
+    gap_hours = (F.unix_micros(ts.cast("timestamp")) - F.unix_micros(previous.cast("timestamp"))) / F.lit(3_600_000_000.0)
+    known = ts.isNotNull()
+    out = (per_time.withColumn("gap_hours", F.when(known, gap_hours))
+           .groupBy(*CANDLE_PARTITION)
+           .agg(F.sum("n").cast("long").alias("bars"),
+                F.coalesce(F.sum(F.when(~known, F.col("n"))), F.lit(0)).cast("long").alias("null_times"),
+                F.count_if(known).cast("long").alias("distinct_times"),
+                F.count_if(known & ((F.minute(ts) != 0) | (F.second(ts) != 0))).cast("long").alias("off_hour"),
+                F.min(ts).alias("first_bar"), F.max(ts).alias("last_bar"),
+                F.max("gap_hours").alias("max_gap")))
     return out.select(
-        *CANDLE_PARTITION, "bars", "null_times", distinct_times.alias("distinct_times"),
-        (F.col("bars") - F.col("null_times") - distinct_times).alias("repeated_bars"),
-        F.coalesce(F.col("off_hour"), F.lit(0)).cast("long").alias("off_hour"),
-        "first_bar", "last_bar",
-        F.when(distinct_times > 0, F.col("max_gap_hours")).alias("max_gap_hours"))
+        *CANDLE_PARTITION, "bars", "null_times", "distinct_times",
+        (F.col("bars") - F.col("null_times") - F.col("distinct_times")).alias("repeated_bars"),
+        "off_hour", "first_bar", "last_bar",
+        F.when(F.col("distinct_times") > 0, F.coalesce(F.col("max_gap"), F.lit(0.0))).alias("max_gap_hours"))
 
 
 def duplicate_candle_report(candles: DataFrame) -> DataFrame:
