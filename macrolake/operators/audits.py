@@ -42,26 +42,33 @@ def candle_coverage_gaps(candles: DataFrame) -> DataFrame:
         F.when(F.col("distinct_times") > 0, F.coalesce(F.col("max_gap"), F.lit(0.0))).alias("max_gap_hours"))
 
 
+def _per_pair_hour(candles: DataFrame) -> DataFrame:
+    """Rows, distinct feeds and close range per (pair, timestamp).
+
+    Counted in two plain partial aggregates, per (pair, timestamp, feed) and
+    then per (pair, timestamp), instead of a distinct-count aggregate.
+    """
+    per_feed = (candles.groupBy("pair", "timestamp", "feed")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("close").alias("hi"), F.min("close").alias("lo")))
+    return (per_feed.groupBy("pair", "timestamp")
+            .agg(F.sum("n").cast("long").alias("rows"), F.count(F.lit(1)).cast("long").alias("feeds"),
+                 (F.max("hi") - F.min("lo")).alias("close_spread")))
+
+
 def duplicate_candle_report(candles: DataFrame) -> DataFrame:
     """Pair-hours carried by more than one silver candle, with feeds and close spread."""
-    return (candles.filter(F.col("timestamp").isNotNull())
-            .groupBy("pair", "timestamp")
-            .agg(F.count(F.lit(1)).cast("long").alias("rows"),
-                 F.count_distinct("feed").cast("long").alias("feeds"),
-                 (F.max("close") - F.min("close")).alias("close_spread"))
-            .filter(F.col("rows") >= 2))
+    return (_per_pair_hour(candles.filter(F.col("timestamp").isNotNull()))
+            .filter(F.col("rows") >= 2)
+            .select("pair", "timestamp", "rows", "feeds", "close_spread"))
 
 
 def feed_price_disagreement(candles: DataFrame) -> DataFrame:
     """Per pair and month: spread of closes across feeds for hours quoted by two or more feeds."""
-    hours = (candles.filter(F.col("timestamp").isNotNull() & F.col("close").isNotNull())
-             .groupBy("pair", "timestamp")
-             .agg(F.count_distinct("feed").alias("feeds"),
-                  (F.max("close") - F.min("close")).alias("spread"))
+    hours = (_per_pair_hour(candles.filter(F.col("timestamp").isNotNull() & F.col("close").isNotNull()))
              .filter(F.col("feeds") >= 2))
     return (hours.groupBy("pair", year_month(F.col("timestamp")).alias("year_month"))
             .agg(F.count(F.lit(1)).cast("long").alias("hours_compared"),
-                 F.avg("spread").alias("avg_spread"), F.max("spread").alias("max_spread")))
+                 F.avg("close_spread").alias("avg_spread"), F.max("close_spread").alias("max_spread")))
 
 
 def monthly_volatility_summary(candles: DataFrame) -> DataFrame:
