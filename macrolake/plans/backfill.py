@@ -185,3 +185,19 @@ def empty_write_report(spark: SparkSession) -> DataFrame:
 def label_rows(frame: DataFrame, table: str) -> DataFrame:
     keys = TABLE_PARTITIONS[table]
     return frame.select(F.lit(table).alias("table_name"), partition_label(keys).alias("partition"))
+
+
+# -------------------------------------------------------- quarantine
+
+CALENDAR_REJECT_SCHEMA = "source STRING, year STRING, month STRING, page_id BIGINT, reason STRING"
+CANDLE_REJECT_SCHEMA = "file_id BIGINT, feed STRING, pair STRING, year STRING, timeframe STRING, reason STRING"
+
+
+def calendar_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Landed pages that yielded no event, each once, however many loads recorded them."""
+    return read_or_empty(spark, lake.quarantine("calendar_pages"), CALENDAR_REJECT_SCHEMA).distinct()
+
+
+def candle_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
+    """Rejected price files with their reason, each once, however many loads recorded them."""
+    return read_or_empty(spark, lake.quarantine("candle_files"), CANDLE_REJECT_SCHEMA).distinct()

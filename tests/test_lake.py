@@ -103,3 +103,11 @@ def test_bronze_documents_read_back_byte_identical(spark, folder_name):
     some_year = sorted(landed)[0][1]
     only = jobs.pages_src.scan_bronze_documents(spark, lake.bronze_calendar, [some_year, "1999"]).collect()
     assert {(r.source, r.year, r.month) for r in only} == {k for k in landed if k[1] == some_year}
+
+
+def test_quarantine_reads_each_reject_once(spark, loaded):
+    lake, pages, lines, *_ = loaded
+    backfill.load_candles(spark, lines, lake)
+    rejects = backfill.candle_quarantine(spark, lake).collect()
+    expected = jobs.quarantine_candle_files(spark, tables_dir("sf0.01")).collect()
+    assert sorted(r.file_id for r in rejects) == sorted(r.file_id for r in expected)
