@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolake.llm import decontamination, pieces, quality, secret_spans, token_counts, toxicity
+from macrolake.llm import decontamination, near_texts, near_vectors, pieces, quality, secret_spans, token_counts, toxicity
 from macrolake.sources.tables import read_table
 
 TOKEN_LIMIT = 512
@@ -85,3 +85,14 @@ def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", count("assign"), count("access"), count("hex"),
                         F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def document_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The class of near-duplicates of every document, and its number of links."""
+    return near_texts.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Links of every vector at a cosine of 0.98 with its own label, and the one vector kept of each component."""
+    linked = near_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
