@@ -1,15 +1,16 @@
 """Near-duplicate embeddings by NN-descent: a graph of nearest neighbours, refined by its own neighbours.
 
-Every vector starts with neighbours from a random projection. In each round
+Every vector starts with neighbours from random projections. In each round
 the neighbours of a vector are compared with each other, because neighbours of
 a neighbour tend to be neighbours too. Lists that are full of near-duplicates
-are then enlarged to all near-duplicates that they lead to, and the recall is
-measured against exact searches.
+are then enlarged: the links that other starts found join them, and all that are
+connected are compared. The recall is measured against exact searches.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -20,9 +21,11 @@ from macrolake.llm.batches import group_starts, key_groups, with_columns
 from macrolake.llm.graph import connected_components, links_within, saved
 
 NEIGHBOURS = 12
-MAX_ROUNDS = 8
+MAX_ROUNDS = 5
+# Random directions that give the first neighbours of one start.
+DIRECTIONS = 3
 # Refining stops once fewer than this share of all neighbours changed in a round.
-SETTLED = 0.01
+SETTLED = 0.05
 # The audit searches exactly for the partners of this many vectors.
 AUDITED = 200
 LEAST_RECALL = 0.99
@@ -124,9 +127,9 @@ def _refined(graph: DataFrame, units: DataFrame) -> DataFrame:
             .mapInArrow(run, "a long, b long, cosine double"))
 
 
-def neighbour_graph(units: DataFrame, start: int, before: DataFrame | None = None) -> DataFrame:
-    """Refine neighbour lists from the given start, and from lists found before, until they settle."""
-    edges = _seeds(units, start).withColumn("old", F.lit(0))
+def neighbour_graph(units: DataFrame, seeds: DataFrame, before: DataFrame | None = None) -> DataFrame:
+    """Refine neighbour lists from first neighbours, and from lists found before, until they settle."""
+    edges = seeds.withColumn("old", F.lit(0))
     graph = saved(_shortest(edges.unionByName(before.select("a", "b", "cosine", "old")) if before else edges))
     size = graph.count()
     for _ in range(MAX_ROUNDS):
@@ -174,10 +177,13 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame
     marks = saved(unit_vectors(embeddings))
     copies = marks.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     units = saved(copies)
-    graph = None
+    graph = near = None
     for start in range(MAX_STARTS):
-        graph = neighbour_graph(units, start, graph)
-        near = graph.where(F.col("cosine") >= threshold - 1e-9).select("a", "b")
+        seeds = saved(reduce(DataFrame.union, [_seeds(units, start * DIRECTIONS + k) for k in range(DIRECTIONS)]))
+        graph = neighbour_graph(units, seeds, graph)
+        # Among many near-duplicates short lists fall into parts; links along other directions join them.
+        linked = seeds.union(graph.select("a", "b", "cosine")).where(F.col("cosine") >= threshold - 1e-9).select("a", "b")
+        near = near.union(linked) if near else linked
         members = connected_components(near).withColumnRenamed("node", "id").join(units, "id")
         links = saved(links_within(members.select("component", "id", "copies", "vector"), lambda rows: _linked(rows, threshold)))
         counted = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))

@@ -11,9 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrolake.llm import decontamination, near_texts, near_vectors, pieces, quality, secret_spans, token_counts, toxicity
+from macrolake.llm import (
+    backoff_scores, decontamination, near_texts, near_vectors, pieces, quality, repeated_passages, secret_spans,
+    token_counts, toxicity)
 from macrolake.sources.tables import read_table
 
+PIECE_MODEL = "piece_bpe_32k.model"
 TOKEN_LIMIT = 512
 QUALITY_SCORE = 0.7
 
@@ -30,7 +33,7 @@ def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's SentencePiece ids and of the text decoded from them."""
-    model = tokenizer_path("piece_bpe_32k.model")
+    model = tokenizer_path(PIECE_MODEL)
     decoded = pieces.decode(pieces.encode(read_table(spark, tables_dir, "documents"), model), model)
     return decoded.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
@@ -96,3 +99,13 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links of every vector at a cosine of 0.98 with its own label, and the one vector kept of each component."""
     linked = near_vectors.near_duplicates(read_table(spark, tables_dir, "embeddings"))
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language-model score of every document under bigram counts of all the others."""
+    return backoff_scores.score(read_table(spark, tables_dir, "documents"))
+
+
+def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that repeat a passage of another one, with the passages."""
+    return repeated_passages.find(read_table(spark, tables_dir, "documents"))

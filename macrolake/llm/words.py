@@ -11,14 +11,15 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-_LOWER = np.zeros(256, dtype=np.uint8)
+# Each byte of a word, lower-cased; 0 for bytes that separate words.
+LOWER = np.zeros(256, dtype=np.uint8)
 for _byte in range(256):
     if chr(_byte).isalnum() and _byte < 128 or _byte >= 128:
-        _LOWER[_byte] = ord(chr(_byte).lower()) if _byte < 128 else _byte
+        LOWER[_byte] = ord(chr(_byte).lower()) if _byte < 128 else _byte
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 # A fixed random value for each byte; separators count as zero in a word's sum.
-_VALUE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * (_LOWER > 0)
+_VALUE = np.random.default_rng(20240501).integers(1, 2**63, 256, dtype=np.uint64) * (LOWER > 0)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -75,7 +76,7 @@ class Words:
     def phrase(self, first: int, stop: int) -> bytes:
         """The lower-cased words from ``first`` up to ``stop``, divided by one zero byte each."""
         end = self.starts[stop] if stop < len(self.starts) else len(self.data)
-        found = _LOWER[self.data[self.starts[first]:end]].tobytes().split(b"\0")
+        found = LOWER[self.data[self.starts[first]:end]].tobytes().split(b"\0")
         return b"\0".join([word for word in found if word][:stop - first])
 
 
@@ -88,7 +89,7 @@ def words_of(texts: pa.Array) -> Words:
     if not len(data):
         none = np.zeros(0, dtype=np.int64)
         return Words(none.astype(np.uint64), np.zeros(len(texts) + 1, np.int64), none, data)
-    inside = _LOWER[data] > 0
+    inside = LOWER[data] > 0
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     heads = offsets[:-1][np.diff(offsets) > 0]
@@ -98,7 +99,7 @@ def words_of(texts: pa.Array) -> Words:
     if not len(starts):
         return Words(np.zeros(0, np.uint64), bounds, starts, data)
     up, down = _POWERS.upto(len(data))
-    lowered = _VALUE[_LOWER[data]]
+    lowered = _VALUE[LOWER[data]]
     lowered *= up[:len(data)]
     hashes = mix(np.add.reduceat(lowered, starts) * down[starts])
     return Words(hashes, bounds, starts, data)
