@@ -26,26 +26,26 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """The component of each node of ``edges`` (columns ``a`` and ``b``): ``node`` and its smallest node.
 
     Each round replaces every node by the neighbour, or itself, that comes
-    first in a random order, and drops edges that have become loops. Edges
-    shrink by a constant factor a round, whatever the shape of the graph. An
-    empty table of edges has no nodes.
+    first, and drops edges that have become loops. The first round goes by id,
+    which settles groups whose members all link with the smallest; later ones
+    go by a hash, so that edges shrink by a constant factor a round whatever
+    the shape of the graph. An empty table of edges has no nodes.
     """
     links = saved(edges.select("a", "b").distinct())
     nodes = links.select(F.col("a").alias("node")).union(links.select("b")).distinct()
     nodes = nodes.withColumn("root", F.col("node"))
     links = links.where("a != b")
-    turn = 0
+    rank = F.col
     while not links.isEmpty():
-        turn += 1
-        order = lambda column: F.struct(F.xxhash64(F.lit(turn), column).alias("rank"), F.col(column).alias("id"))
-        first = (links.union(links.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("next"))
-                 .select(F.col("a").alias("old"), F.least("next", order("a"))["id"].alias("new")))
-        first = saved(first)
+        order = lambda column: F.struct(rank(column).alias("rank"), F.col(column).alias("id"))
+        first = saved(links.union(links.select("b", "a")).groupBy("a").agg(F.min(order("b")).alias("next"))
+                      .select(F.col("a").alias("old"), F.least("next", order("a"))["id"].alias("new")))
         start, end = (first.select(F.col("old").alias(x), F.col("new").alias(f"new_{x}")) for x in ("a", "b"))
         links = saved(links.join(start, "a").join(end, "b").where("new_a != new_b")
                       .select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
         nodes = (nodes.join(first.withColumnRenamed("old", "root"), "root", "left")
                  .select("node", F.coalesce("new", "root").alias("root")))
+        rank = F.xxhash64
     nodes = saved(nodes)
     smallest = nodes.groupBy("root").agg(F.min("node").alias("component"))
     return nodes.join(smallest, "root").select("node", "component")
@@ -96,5 +96,5 @@ def links_within(members: DataFrame, compare: Callable[[pa.Table], np.ndarray],
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array(ids[local_roots(linked)]), pa.array(linked @ copies)], ["a", "b", "n"])
 
-    return (units.repartition(*keys).sortWithinPartitions(*keys)
+    return (units.repartition(*keys).sortWithinPartitions(*keys, "id")
             .mapInArrow(run, "a long, b long, n long"))

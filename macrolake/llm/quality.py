@@ -181,7 +181,7 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "quality",
 
     rows = (labelled_texts(docs, labels, label, max_rows).mapInArrow(measure, "features array<double>, label int")
             .toArrow())
-    features = np.array(rows.column("features").to_pylist(), np.float64).reshape(-1, len(FEATURES))
+    features = rows.column("features").combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
     labels_found = rows.column("label").to_numpy()
     # Rows arrive in the order that tasks end; a fixed order makes the fit repeatable.
     order = np.lexsort((labels_found, *features.T))
