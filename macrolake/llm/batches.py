@@ -7,6 +7,8 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 # Text handled at once inside a task. A longer document is a slice of its own.
 SLICE_BYTES = 1 << 21
@@ -43,6 +45,16 @@ def list_array(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
 
 
+def gathered(frame: DataFrame, keys: list[str], *order: str) -> DataFrame:
+    """Bring the rows of each key together in one partition, sorted by key and then by ``order``.
+
+    Rows are dealt by a hash of the keys and not by the keys themselves: Spark
+    leaves out a repartition that a join below already provides, and may then
+    turn that join into a broadcast, which leaves keys apart.
+    """
+    return frame.repartition(F.xxhash64(*keys)).sortWithinPartitions(*keys, *order)
+
+
 def key_groups(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Whole groups of rows from batches sorted by ``keys``, several small groups together.
 

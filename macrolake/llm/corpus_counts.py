@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.llm.batches import group_starts, key_groups, text_slices
+from macrolake.llm.batches import gathered, group_starts, key_groups, text_slices
 
 SLICE_TEXT = 4 << 20
 # Text whose keys one counting partition takes on average.
@@ -96,6 +96,5 @@ def with_totals(docs: DataFrame, keys_of: Callable[[np.ndarray, pa.Array], Keys]
                              joined("counts", np.uint32), joined("lowest", np.int64))
 
     asked = docs.mapInArrow(ask, "slice long, part int, keys binary, counts binary, lowest binary")
-    answers = (asked.repartition("part").sortWithinPartitions("part", "slice").mapInArrow(total, _ROW))
-    return (docs.mapInArrow(cut, _ROW).union(answers).repartition("slice")
-            .sortWithinPartitions("slice", "part").mapInArrow(meet, schema))
+    answers = gathered(asked, ["part"], "slice").mapInArrow(total, _ROW)
+    return gathered(docs.mapInArrow(cut, _ROW).union(answers), ["slice"], "part").mapInArrow(meet, schema)

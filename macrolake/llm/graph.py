@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.llm.batches import group_starts, key_groups
+from macrolake.llm.batches import gathered, group_starts, key_groups
 from macrolake.session import work_root
 
 # Rows of one candidate group that a task compares with as many others at once.
@@ -96,5 +96,4 @@ def links_within(members: DataFrame, compare: Callable[[pa.Table], np.ndarray],
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(ids), pa.array(ids[local_roots(linked)]), pa.array(linked @ copies)], ["a", "b", "n"])
 
-    return (units.repartition(*keys).sortWithinPartitions(*keys, "id")
-            .mapInArrow(run, "a long, b long, n long"))
+    return gathered(units, keys, "id").mapInArrow(run, "a long, b long, n long")

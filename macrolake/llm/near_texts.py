@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrolake.llm.batches import group_starts, key_groups, list_array, text_slices
+from macrolake.llm.batches import gathered, group_starts, key_groups, list_array, text_slices
 from macrolake.llm.graph import connected_components, links_within, saved
 from macrolake.llm.words import mix, shingles, words_of
 
@@ -134,7 +134,7 @@ def _candidates(texts: DataFrame, threshold: float, runs: int) -> DataFrame:
         turn += 1
         large = saved(rows.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where(F.col("n") > BUCKET_ROWS))
         small = rows if large.isEmpty() else rows.join(large, "path", "left_anti")
-        shared = small.select("path", "id", "sketch").repartition("path").sortWithinPartitions("path", "id")
+        shared = gathered(small.select("path", "id", "sketch"), ["path"], "id")
         edges.append(saved(shared.mapInArrow(compare, "a long, b long").distinct()))
         if large.isEmpty():
             break

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrolake.llm.batches import group_starts, key_groups, with_columns
+from macrolake.llm.batches import gathered, group_starts, key_groups, with_columns
 from macrolake.llm.graph import connected_components, links_within, saved
 
 NEIGHBOURS = 12
@@ -122,8 +122,7 @@ def _refined(graph: DataFrame, units: DataFrame) -> DataFrame:
                 vectors = np.frombuffer(b"".join(values[start:stop]), np.float64).reshape(stop - start, -1)
                 yield _nearest(ids[start:stop], vectors, least[start:stop])
 
-    return (lists.join(known, "id").select("centre", "id", "vector", "least")
-            .repartition("centre").sortWithinPartitions("centre")
+    return (gathered(lists.join(known, "id").select("centre", "id", "vector", "least"), ["centre"])
             .mapInArrow(run, "a long, b long, cosine double"))
 
 

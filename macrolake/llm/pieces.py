@@ -48,7 +48,8 @@ class ChunkTable:
         new = sorted(chunks - self.rows.keys())
         self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
         # The first marker of a chunk is the one that the model puts before any text.
-        found = self._model.encode([c[1:].replace(MARK, " ") for c in new])
+        found = [self._model.encode(c[1:].replace(MARK, " ")) if c != MARK else [self._model.piece_to_id(MARK)]
+                 for c in new]
         self._lengths = np.concatenate((self._lengths, np.fromiter(map(len, found), np.int64, len(found))))
         self._ids = np.concatenate((self._ids, np.fromiter((i for ids in found for i in ids), np.int32)))
 
