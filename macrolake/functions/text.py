@@ -12,46 +12,38 @@ from pyspark.sql import functions as F
 # A tag is '<' followed by a letter, '/' or '!', up to the next '>'.
 TAG_PATTERN = r"<[A-Za-z/!][^>]*>"
 
-# Named character entities that are decoded, with their characters. '&amp;'
-# is decoded last so that '&amp;lt;' becomes '&lt;', not '<'.
-NAMED_ENTITIES = [
-    ("&lt;", "<"),
-    ("&gt;", ">"),
-    ("&quot;", '"'),
-    ("&#39;", "'"),
-    ("&nbsp;", " "),
-    ("&amp;", "&"),
-]
+# Named character entities that are decoded, with their characters.
+NAMED_ENTITIES = {"lt": "<", "gt": ">", "quot": '"', "nbsp": "\xa0", "amp": "&"}
 
 # Leading or trailing Unicode white space.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
-def _decode_numeric_entities(text: Column) -> Column:
-    """Replace each '&#NNN;' and '&#xHH;' with its Unicode character."""
-    decimal_codes = F.regexp_extract_all(text, F.lit(r"&#([0-9]{1,7});"), 1)
-    with_decimal = F.aggregate(
-        F.array_distinct(decimal_codes), text,
-        lambda acc, code: F.replace(
-            acc, F.concat(F.lit("&#"), code, F.lit(";")), _code_point_char(F.conv(code, 10, 16))))
-    hex_codes = F.regexp_extract_all(with_decimal, F.lit(r"&#[xX]([0-9A-Fa-f]{1,6});"), 1)
-    return F.aggregate(
-        F.array_distinct(hex_codes), with_decimal,
-        lambda acc, code: F.regexp_replace(
-            acc, F.concat(F.lit("&#[xX]"), code, F.lit(";")), _code_point_char(code)))
-
-
-def _code_point_char(hex_code: Column) -> Column:
-    """The character of a Unicode code point given as hex digits."""
-    return F.decode(F.unhex(F.lpad(hex_code, 8, "0")), "UTF-32")
+def _numeric_entity(digits: Column, base: int) -> Column:
+    """The character of a code point written in digits, U+FFFD where there is none."""
+    short = F.regexp_replace(digits, "^0+", "")
+    point = F.when(F.length(short).between(1, 7), F.conv(short, base, 10).cast("int"))
+    valid = point.between(1, 0x10FFFF) & ~point.between(0xD800, 0xDFFF)
+    known = F.when(valid, point).otherwise(0xFFFD)
+    return F.decode(F.unhex(F.lpad(F.hex(known), 8, "0")), "UTF-32")
 
 
 def decode_entities(text: Column) -> Column:
-    """Decode numeric entities, then the named ones, '&amp;' last."""
-    out = _decode_numeric_entities(text)
-    for entity, char in NAMED_ENTITIES:
-        out = F.replace(out, F.lit(entity), F.lit(char))
-    return out
+    """Decode named and numeric entities, each once: '&amp;lt;' becomes '&lt;', not '<'."""
+    entity = r"^(#[0-9]+|#[xX][0-9A-Fa-f]+|" + "|".join(NAMED_ENTITIES) + ");"
+
+    def decoded(part: Column) -> Column:
+        name = F.regexp_extract(part, entity, 1)
+        char = F.when(name.rlike("^#[xX]"), _numeric_entity(F.substring(name, 3, 1 << 30), 16))
+        char = char.when(name.startswith("#"), _numeric_entity(F.substring(name, 2, 1 << 30), 10))
+        for known, value in NAMED_ENTITIES.items():
+            char = char.when(name == known, F.lit(value))
+        rest = F.regexp_replace(part, entity, "")
+        return F.when(name == "", F.concat(F.lit("&"), part)).otherwise(F.concat(char, rest))
+
+    parts = F.split(text, "&")
+    after = F.array_join(F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), decoded), "")
+    return F.when(F.contains(text, F.lit("&")), F.concat(parts[0], after)).otherwise(text)
 
 
 def strip_html(value: Column, is_string: Column) -> Column:

@@ -14,9 +14,10 @@ MIDNIGHT_LABELS = ["All Day", "Tentative", "Day 1", "Day 2"]
 # English month abbreviations in calendar order, matched in any case.
 MONTHS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-# 'Mon D, YYYY H:MMam': each space matches one or more white-space characters.
+# 'Mon D, YYYY H:MMam': each space matches one or more white-space
+# characters of any kind, and nothing may follow.
 EVENT_TIME_PATTERN = (
-    r"^([A-Za-z]{3})\s+([0-9]{1,2}),\s+([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})([AaPp][Mm])$"
+    r"(?U)^([A-Za-z]{3})\s+([0-9]{1,2}),\s+([0-9]{4})\s+([0-9]{1,2}):([0-9]{1,2})([AaPp][Mm])\z"
 )
 
 CALENDAR_ZONE = "America/New_York"

@@ -12,6 +12,8 @@ whole chain from page to silver row runs in one stage without a shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,27 +31,28 @@ EVENT_FIELDS = [("name", "name"), ("title", "title"), ("country", "country"), ("
                 ("impactName", "impact_name"), ("actual", "actual"), ("forecast", "forecast"),
                 ("previous", "previous")]
 
-_LENIENT = {"allowUnquotedFieldNames": "true"}
+# What a repaired page may have beyond JSON: bare keys. Trailing commas go before.
+_LENIENT = {"allowUnquotedFieldNames": "true", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def _strict_json(body: Column) -> Column:
-    """The parsed document when the body is valid JSON, else NULL.
+def _whole_document(text: Column, parse: Callable[[Column], Column]) -> Column:
+    """The parsed document when it is all of the text, else NULL.
 
-    A document that opens with '{' or '[' must also close the text, so trailing
-    junk after a complete value is rejected.
+    JSON readers stop after the first value. The text is therefore read as the
+    first of two elements, and the second, a digest of the text, must be there.
     """
-    trimmed = F.regexp_replace(body, r"(?U)^\s+|\s+$", "")
-    closes = (~trimmed.startswith("{") | trimmed.endswith("}")) & (~trimmed.startswith("[") | trimmed.endswith("]"))
-    return F.when(closes, F.try_parse_json(body))
+    digest = F.sha2(text, 256)
+    pair = parse(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def decode_pages(pages: DataFrame, body: str = "body") -> DataFrame:
     """Add ``method`` ('json', 'repaired', 'failed'), ``repaired`` text and ``doc`` (VARIANT)."""
-    strict = _strict_json(F.col(body))
+    strict = _whole_document(F.col(body), F.try_parse_json)
     out = spread_small_input(pages).withColumn("_strict", strict)
     repaired = F.when(F.col("_strict").isNull(), repair_js(F.col(body)))
     out = out.withColumn("repaired", repaired)
-    lenient = F.from_json(strip_trailing_commas(F.col("repaired")), "variant", _LENIENT)
+    lenient = _whole_document(strip_trailing_commas(F.col("repaired")), lambda text: F.from_json(text, "variant", _LENIENT))
     out = out.withColumn("doc", F.coalesce(F.col("_strict"), F.when(F.col("_strict").isNull(), lenient)))
     method = (F.when(F.col("_strict").isNotNull(), F.lit("json"))
               .when(F.col("doc").isNotNull(), F.lit("repaired")).otherwise(F.lit("failed")))

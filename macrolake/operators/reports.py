@@ -43,8 +43,16 @@ def surprise_reaction_points(gold: DataFrame, k: int = 1000) -> DataFrame:
 
 
 def sampled_gold_points(gold: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """A reproducible Bernoulli sample of gold rows for plotting at any data size."""
-    return gold.select(*POINT_COLUMNS).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """A random sample of gold rows for plotting at any data size.
+
+    A row stays by a hash of the seed, its values and its number among equal
+    rows, so the sample is the same however the rows are partitioned.
+    """
+    points = gold.select(*POINT_COLUMNS)
+    copies = points.groupBy(*POINT_COLUMNS).agg(F.count("*").cast("int").alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    chance = F.pmod(F.xxhash64(F.lit(seed), "_copy", *POINT_COLUMNS), F.lit(1_000_000)) / 1_000_000
+    return numbered.where(chance < fraction).select(*POINT_COLUMNS)
 
 
 def encode_impact_report(gold: DataFrame) -> DataFrame:

@@ -52,10 +52,14 @@ class _Lenient:
             self.i = m.end()
             t = m.group(0)
             return float(t) if any(ch in t for ch in ".eE") else int(t)
-        for word, val in (("true", True), ("false", False), ("null", None)):
+        for word, val in (("true", True), ("false", False), ("null", None), ("undefined", None)):
             if self.s.startswith(word, self.i):
                 self.i += len(word)
                 return val
+        bare = re.compile(r"[A-Za-z_]+[0-9]+\b").match(self.s, self.i)
+        if bare:
+            self.i = bare.end()
+            return bare[0]
         raise ValueError("bad value")
 
     def string(self):
@@ -117,15 +121,6 @@ def lenient_loads(text: str):
     return v
 
 
-def repair(body: str) -> str:
-    start, end = body.find("{"), body.rfind("}")
-    if start != -1 and end != -1 and end > start:
-        body = body[start:end + 1]
-    body = body.replace("undefined", "null")
-    body = re.sub(r"\b([a-zA-Z_]+[0-9]+)\s*:", r'"\1":', body)
-    return re.sub(r"(:\s*)([a-zA-Z_]+[0-9]+)\b", r'\1"\2"', body)
-
-
 def decode(body: str):
     """(method, document or None)."""
     try:
@@ -133,7 +128,8 @@ def decode(body: str):
     except ValueError:
         pass
     try:
-        return "repaired", lenient_loads(repair(body))
+        # A script assigns one object literal; what stands around it is not data.
+        return "repaired", lenient_loads(body[max(body.find("{"), 0):body.rfind("}") + 1 or None])
     except (ValueError, IndexError):
         return "failed", None
 
