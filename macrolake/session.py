@@ -66,6 +66,8 @@ def work_root(spark: SparkSession) -> str:
         return current.rstrip("/")
     named = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not named:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         named = tempfile.mkdtemp(prefix="macrolake-")
     sc.setCheckpointDir(named)
     return sc.getCheckpointDir().rstrip("/")
