@@ -31,19 +31,21 @@ def _numeric_entity(digits: Column, base: int) -> Column:
 def decode_entities(text: Column) -> Column:
     """Decode named and numeric entities, each once: '&amp;lt;' becomes '&lt;', not '<'."""
     entity = r"^(#[0-9]+|#[xX][0-9A-Fa-f]+|" + "|".join(NAMED_ENTITIES) + ");"
+    named = F.create_map(*[F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair])
 
     def decoded(part: Column) -> Column:
-        name = F.regexp_extract(part, entity, 1)
-        char = F.when(name.rlike("^#[xX]"), _numeric_entity(F.substring(name, 3, 1 << 30), 16))
-        char = char.when(name.startswith("#"), _numeric_entity(F.substring(name, 2, 1 << 30), 10))
-        for known, value in NAMED_ENTITIES.items():
-            char = char.when(name == known, F.lit(value))
-        rest = F.regexp_replace(part, entity, "")
-        return F.when(name == "", F.concat(F.lit("&"), part)).otherwise(F.concat(char, rest))
+        name = part["name"]
+        char = (F.when(name.rlike("^#[xX]"), _numeric_entity(F.substring(name, 3, 1 << 30), 16))
+                .when(name.startswith("#"), _numeric_entity(F.substring(name, 2, 1 << 30), 10))
+                .otherwise(F.try_element_at(named, name)))
+        rest = F.substring(part["text"], F.length(name) + 2, F.length(part["text"]))
+        return F.when(name == "", F.concat(F.lit("&"), part["text"])).otherwise(F.concat(char, rest))
 
     parts = F.split(text, "&")
-    after = F.array_join(F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), decoded), "")
-    return F.when(F.contains(text, F.lit("&")), F.concat(parts[0], after)).otherwise(text)
+    # The entity that each part begins with is looked for once.
+    found = F.transform(F.slice(parts, 2, F.greatest(F.size(parts) - 1, F.lit(0))), lambda part: F.struct(
+        F.regexp_extract(part, entity, 1).alias("name"), part.alias("text")))
+    return F.concat(parts[0], F.array_join(F.transform(found, decoded), ""))
 
 
 def strip_html(value: Column, is_string: Column) -> Column:
