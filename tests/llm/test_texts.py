@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
@@ -28,6 +29,17 @@ def test_pieces_equal_the_library_and_decode_back(docs, no_docs, texts, piece_mo
     assert pieces.encode(no_docs, piece_model).count() == 0
 
 
+def test_any_ids_decode_as_the_library_does(piece_model):
+    library = SentencePieceProcessor(model_file=piece_model)
+    space, part = library.piece_to_id("<0x20>"), library.piece_to_id("<0xF0>")
+    rows = [library.encode(" two  spaces and \U0001F9FF"), None, [], [library.eos_id()], [library.unk_id(), 300], [space, 300],
+            [part, 300], [300, part]]
+    known = pieces.PieceTexts(library)
+    for some in (rows, rows[:4], rows[6:], *([row] for row in rows)):
+        want = [None if row is None else library.decode(row) for row in some]
+        assert known.decode(pa.array(some, pa.list_(pa.int32()))).to_pylist() == want
+
+
 def plain_words(text: str | None) -> list[str]:
     lowered = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
