@@ -74,24 +74,28 @@ def release_event_window(calendar: DataFrame, candles: DataFrame,
                          horizons: tuple[int, ...] = EVENT_WINDOW_HOURS) -> DataFrame:
     """Each market-moving release's price move over several hours, per pair and feed.
 
-    The move over h hours runs from the open of the candle of the release's
-    hour to the close of the same feed's candle starting h - 1 hours later,
-    so h = 1 is the gold reaction. Both steps are equi-joins: (currency,
-    hour) as in gold, then (feed, pair, end hour) after exploding the
-    horizons. A missing end candle (market closed, gap) gives a NULL move.
+    The move over h hours runs from the open of a candle of the release's hour
+    to the close of the same feed's candle starting h - 1 hours later. For
+    h = 1 that is the same candle, so the move is the gold reaction; later
+    hours with repeated candles count with their mean close. Both steps are
+    equi-joins: (currency, hour) as in gold, then (feed, pair, end hour) after
+    exploding the horizons. A missing end candle (market closed, gap) gives a
+    NULL move.
     """
     releases = (market_moving(calendar)
                 .select("datetime_utc", "title", "currency", "surprise_factor",
                         hour_start(F.col("datetime_utc")).alias("hour")))
     starts = (candles.filter(F.col("timestamp").isNotNull())
-              .select("feed", "pair", "timestamp", "open", F.explode(pair_legs(F.col("pair"))).alias("leg")))
+              .select("feed", "pair", "timestamp", "open", "close", F.explode(pair_legs(F.col("pair"))).alias("leg")))
     opened = (releases.join(starts, (releases.currency == starts.leg) & (releases.hour == starts.timestamp))
-              .select("datetime_utc", "title", "currency", "surprise_factor", "feed", "pair", "hour", "open",
+              .select("datetime_utc", "title", "currency", "surprise_factor", "feed", "pair", "hour", "open", "close",
                       F.explode(F.array(*[F.lit(h) for h in horizons])).alias("horizon_hours")))
     opened = opened.withColumn(
         "end_hour", F.col("hour") + F.make_dt_interval(F.lit(0), F.col("horizon_hours") - 1, F.lit(0), F.lit(0)))
-    ends = candles.select("feed", "pair", F.col("timestamp").alias("end_hour"), F.col("close").alias("end_close"))
+    ends = (candles.groupBy("feed", "pair", F.col("timestamp").alias("end_hour"))
+            .agg(F.avg("close").alias("later_close")))
     return (opened.join(ends, ["feed", "pair", "end_hour"], "left")
+            .withColumn("end_close", F.when(F.col("horizon_hours") == 1, F.col("close")).otherwise(F.col("later_close")))
             .select(F.col("datetime_utc").alias("event_time"), F.col("title").alias("event_name"), "currency",
                     "surprise_factor", "pair", "feed", F.col("horizon_hours").cast("int"),
                     F.col("open").alias("start_open"), "end_close",

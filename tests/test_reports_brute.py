@@ -180,7 +180,7 @@ def test_pair_exposure(spark, silver):
 
 
 def test_release_event_window(spark, silver):
-    folder, _, cal, candles, _ = silver
+    folder, _, cal, candles, gold = silver
     from datetime import timedelta
     by_start = defaultdict(list)
     closes = defaultdict(list)
@@ -194,8 +194,11 @@ def test_release_event_window(spark, silver):
         hour = r[11].replace(minute=0, second=0, microsecond=0)
         for c in by_start.get((r[5], hour), []):
             for h in (1, 4, 24):
-                ends = closes.get((c[0], c[1], hour + timedelta(hours=h - 1)), [None])
-                for e in ends:
-                    move = None if e is None or c[4] is None else e - c[4]
-                    want.append((r[11], r[3], r[5], r[10], c[1], c[0], h, c[4], e, move))
-    _same(jobs.release_event_window(spark, folder), want)
+                later = [e for e in closes[(c[0], c[1], hour + timedelta(hours=h - 1))] if e is not None]
+                e = c[7] if h == 1 else sum(later) / len(later) if later else None
+                move = None if e is None or c[4] is None else e - c[4]
+                want.append((r[11], r[3], r[5], r[10], c[1], c[0], h, c[4], e, move))
+    found = jobs.release_event_window(spark, folder)
+    _same(found, want)
+    first_hour = found.where("horizon_hours = 1").select("event_time", "event_name", "pair", "move")
+    _same(first_hour, [(g[0], g[1], g[8], g[12]) for g in gold])
