@@ -21,8 +21,8 @@ from ..session import work_root
 from ..sources.calendar_pages import (MONTH_KEYS, choose_landed, scan_bronze_documents,
                                       write_bronze_documents)
 from ..sources.downloads import landed_download_bars
-from .lake import (TABLE_PARTITIONS, TABLE_SCHEMAS, Lake, partition_label, pending_targets,
-                   read_or_empty, remove_partition_folders, write_silver)
+from .lake import (TABLE_PARTITIONS, TABLE_SCHEMAS, Lake, partition_folder, partition_label, pending_targets,
+                   read_or_empty, set_aside, write_silver)
 
 MANIFEST_SCHEMA = "source STRING, year STRING, month STRING, page_id BIGINT, fetched_at TIMESTAMP_NTZ"
 WRITE_REPORT_SCHEMA = "table_name STRING, partition STRING, rows BIGINT"
@@ -65,13 +65,16 @@ def landed_documents(spark: SparkSession, lake: Lake, years: list[str] | None =
                                                   F.col("payload").alias("body"))
 
 
-def load_calendar(spark: SparkSession, lake: Lake, years: list[str] | None = None) -> DataFrame:
-    """Build silver releases for landed months without finished silver output.
+def load_calendar(spark: SparkSession, lake: Lake, years: list[str] | None = None,
+                  months: DataFrame | None = None) -> DataFrame:
+    """Build silver releases for landed months, or those of ``months``, without finished silver output.
 
     Pages yielding no event are recorded in the calendar quarantine. Returns
     the (table_name, partition, rows) of partitions written now.
     """
     docs = landed_documents(spark, lake, years)
+    if months is not None:
+        docs = docs.join(months.select(*MONTH_KEYS), MONTH_KEYS, "left_semi")
     targets = freeze(pending_targets(spark, lake, "forex_calendar", docs.select(*MONTH_KEYS)))
     todo = docs.join(targets, MONTH_KEYS, "left_semi")
     (quarantine_pages(todo).coalesce(1).write.mode("append").parquet(lake.quarantine("calendar_pages")))
@@ -148,19 +151,21 @@ def bronze_price_bars(spark: SparkSession, lake: Lake) -> DataFrame:
 
 def invalidate_partitions(spark: SparkSession, lake: Lake, calendar_months: list[tuple[str, str, str]],
                           candle_partitions: list[tuple[str, str, str]], database: str | None = None) -> None:
-    """Remove named partitions from bronze and silver storage and from the catalog.
+    """Take named partitions out of bronze, silver and the catalog.
 
     Calendar months lose their bronze document, manifest entry and silver
-    partition; candle partitions lose their silver partition. Partitions are
-    removed by folder, never by file name.
+    partition; candle partitions lose their landed bars, which the next landing
+    of downloads brings back, and their silver partition. The folders are set
+    aside in the lake, not deleted.
     """
     folders = []
-    for source, year, month in calendar_months:
-        folders.append(lake.path("bronze", "calendar", f"source={source}", f"year={year}", f"month={month}"))
-        folders.append(lake.path("silver", "forex_calendar", f"source={source}", f"year={year}", f"month={month}"))
-    for feed, pair, year in candle_partitions:
-        folders.append(lake.path("silver", "price_action", f"feed={feed}", f"pair={pair}", f"year={year}"))
-    remove_partition_folders(spark, folders)
+    for month in calendar_months:
+        name = partition_folder(MONTH_KEYS, month)
+        folders += [f"bronze/calendar/{name}", f"silver/forex_calendar/{name}"]
+    for part in candle_partitions:
+        name = partition_folder(TABLE_PARTITIONS["price_action"], part)
+        folders += [f"bronze/prices/{name}", f"silver/price_action/{name}"]
+    set_aside(spark, lake, folders)
     if calendar_months:
         named = spark.createDataFrame([list(m) for m in calendar_months], "source STRING, year STRING, month STRING")
         kept = freeze(calendar_manifest(spark, lake).join(named, MONTH_KEYS, "left_anti"))

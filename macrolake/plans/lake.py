@@ -8,6 +8,7 @@ Layout under one root folder:
     silver/forex_calendar/source=/year=/month=/
     silver/price_action/feed=/pair=/year=/
     quarantine/calendar_pages/, quarantine/candle_files/
+    withdrawn/<id>/                            partitions taken out of the folders above
     _ledger/<table>/                           partitions whose write completed
 
 A partition counts as finished only when the ledger records it and the rows
@@ -19,6 +20,8 @@ therefore idempotent: finished partitions are never rewritten.
 
 from __future__ import annotations
 
+import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +38,8 @@ TABLE_PARTITIONS = {
 }
 TABLE_SCHEMAS = {"forex_calendar": CALENDAR_SCHEMA, "price_action": CANDLE_SCHEMA}
 LEDGER_SCHEMA = "table_name STRING, partition STRING, rows BIGINT, written_at TIMESTAMP"
+# Characters that Spark writes as %XX in the names of partition folders.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]""")
 
 
 @dataclass(frozen=True)
@@ -152,18 +157,30 @@ def pending_targets(spark: SparkSession, lake: Lake, table: str, wanted: DataFra
         finished_partitions(spark, lake, table).select(*keys), keys, "left_anti")
 
 
-def remove_partition_folders(spark: SparkSession, paths: list[str]) -> list[str]:
-    """Delete partition folders of the lake (used to invalidate named partitions)."""
-    jvm = spark.sparkContext._jvm
+def partition_folder(keys: list[str], values: tuple) -> str:
+    """The folder of one partition below its table, with the escapes that Spark writes."""
+    names = [_ESCAPED.sub(lambda c: f"%{ord(c[0]):02X}", v) if v else "__HIVE_DEFAULT_PARTITION__" for v in values]
+    return "/".join(f"{key}={name}" for key, name in zip(keys, names))
+
+
+def set_aside(spark: SparkSession, lake: Lake, folders: list[str]) -> list[str]:
+    """Take partition folders (relative to the lake) out of their tables; returns those that existed.
+
+    They move to ``withdrawn/<id>/`` under the same names, so nothing is
+    deleted and a partition withdrawn by mistake can be moved back.
+    """
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     conf = spark.sparkContext._jsc.hadoopConfiguration()
-    removed = []
-    for p in paths:
-        path = jvm.org.apache.hadoop.fs.Path(p)
-        fs = path.getFileSystem(conf)
-        if fs.exists(path):
-            fs.delete(path, True)
-            removed.append(p)
-    return removed
+    kept, moved = uuid.uuid4().hex[:12], []
+    for folder in folders:
+        old, new = hadoop_path(lake.path(folder)), hadoop_path(lake.path("withdrawn", kept, folder))
+        fs = old.getFileSystem(conf)
+        if fs.exists(old):
+            fs.mkdirs(new.getParent())
+            if not fs.rename(old, new):
+                raise OSError(f"cannot move {old} to {new}")
+            moved.append(folder)
+    return moved
 
 
 def replace_table(spark: SparkSession, frame: DataFrame, path: str, schema) -> None:
@@ -172,10 +189,11 @@ def replace_table(spark: SparkSession, frame: DataFrame, path: str, schema) -> N
     The new contents are first written to a staging folder made for this
     call, then copied over the table; the staging folder is removed after.
     """
-    staging = f"{path.rstrip('/')}.staging"
-    frame.coalesce(1).write.mode("overwrite").parquet(staging)
+    staging = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    frame.coalesce(1).write.parquet(staging)
     spark.read.schema(schema).parquet(staging).coalesce(1).write.mode("overwrite").parquet(path)
-    remove_partition_folders(spark, [staging])
+    made = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+    made.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(made, True)
 
 
 # ---------------------------------------------------------------- catalog

@@ -134,7 +134,7 @@ def invalidate_and_rebuild(spark: SparkSession, pages: DataFrame, lines: DataFra
     px_named = spark.createDataFrame([list(p) for p in candle_partitions], "feed STRING, pair STRING, year STRING")
     if calendar_months:
         backfill.land_calendar_pages(spark, pages, lake, which="latest", months=cal_named)
-        backfill.load_calendar(spark, lake)
+        backfill.load_calendar(spark, lake, months=cal_named)
     if candle_partitions:
         backfill.load_candles(spark, lines, lake, partitions=px_named)
     if database and spark.catalog.tableExists(f"{database}.forex_calendar"):

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from macrolake import jobs
 from macrolake.plans import backfill, refresh
-from macrolake.plans.lake import Lake, partition_counts, register_silver_tables, publish_gold_view
+from macrolake.plans.lake import (
+    Lake, partition_counts, partition_folder, publish_gold_view, register_silver_tables, set_aside)
 from macrolake.sources import tables
 
 from .conftest import tables_dir
@@ -111,3 +112,14 @@ def test_quarantine_reads_each_reject_once(spark, loaded):
     rejects = backfill.candle_quarantine(spark, lake).collect()
     expected = jobs.quarantine_candle_files(spark, tables_dir("sf0.01")).collect()
     assert sorted(r.file_id for r in rejects) == sorted(r.file_id for r in expected)
+
+
+def test_set_aside_moves_only_the_named_partition(spark):
+    lake = Lake(tempfile.mkdtemp(prefix="macrolake-lake-test-"))
+    rows = [("../../a", "x"), ("b: 1%", "y"), (None, "z")]
+    spark.createDataFrame(rows, "source STRING, v STRING").write.partitionBy("source").parquet(lake.path("t"))
+    named = [f"t/{partition_folder(['source'], (source,))}" for source, _ in rows]
+    assert set_aside(spark, lake, [named[0], named[2], "t/source=absent"]) == [named[0], named[2]]
+    assert [r.v for r in spark.read.parquet(lake.path("t")).collect()] == ["y"]
+    kept = spark.read.option("recursiveFileLookup", "true").parquet(lake.path("withdrawn"))
+    assert sorted(r.v for r in kept.collect()) == ["x", "z"]
