@@ -70,7 +70,8 @@ def with_totals(docs: DataFrame, keys_of: Callable[[np.ndarray, pa.Array], Keys]
                 rows = table.slice(start, stop - start)
                 joined = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
                 keys, where = np.unique(joined("keys", np.uint64), return_inverse=True)
-                counts = np.bincount(where, joined("counts", np.uint32), len(keys)).astype(np.uint32)[where]
+                # A slice's own counts fit 32 bits; those of a corpus do not.
+                counts = np.bincount(where, joined("counts", np.uint32), len(keys)).astype(np.int64)[where]
                 low = joined("lowest", np.int64)
                 lowest = np.zeros(0, np.int64)
                 if len(low):
@@ -93,7 +94,7 @@ def with_totals(docs: DataFrame, keys_of: Callable[[np.ndarray, pa.Array], Keys]
                 answers = rows.slice(len(texts))
                 joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
                 yield finish(texts.column("id").to_numpy(), texts.column("text").combine_chunks().cast(pa.large_string()),
-                             joined("counts", np.uint32), joined("lowest", np.int64))
+                             joined("counts", np.int64), joined("lowest", np.int64))
 
     asked = docs.mapInArrow(ask, "slice long, part int, keys binary, counts binary, lowest binary")
     answers = gathered(asked, ["part"], "slice").mapInArrow(total, _ROW)

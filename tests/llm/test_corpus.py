@@ -6,8 +6,9 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
-from macrolake.llm import backoff_scores, graph, near_texts, near_vectors, repeated_passages
+from macrolake.llm import backoff_scores, corpus_counts, graph, near_texts, near_vectors, repeated_passages
 from tests.llm.conftest import prose
 from tests.llm.test_texts import plain_words
 
@@ -68,6 +69,14 @@ def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     assert near_vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_totals_of_a_corpus_pass_32_bits(spark):
+    docs = spark.createDataFrame([(i, "a") for i in range(4)], "id long, text string")
+    keys_of = lambda ids, texts: (np.array([5], np.uint64), np.array([3_000_000_000]), np.zeros(0, np.int64))
+    finish = lambda ids, texts, counts, _: pa.RecordBatch.from_arrays([pa.array([int(counts[0])])], ["total"])
+    totals = corpus_counts.with_totals(docs.repartition(2), keys_of, finish, "total long").collect()
+    assert {row["total"] for row in totals} == {6_000_000_000}
+
+
 def test_scores_equal_counts_of_all_other_texts(docs, no_docs, texts):
     words = [plain_words(t) for t in texts]
     ones, twos = Counter(), Counter()
