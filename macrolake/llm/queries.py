@@ -102,8 +102,8 @@ def embedding_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Language-model score of every document under bigram counts of all the others."""
-    return backoff_scores.score(read_table(spark, tables_dir, "documents"))
+    """Language-model score of every document under trigram counts of all the others."""
+    return backoff_scores.score(read_table(spark, tables_dir, "documents"), order=3)
 
 
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from macrolake.llm import backoff_scores, corpus_counts, graph, near_texts, near_vectors, repeated_passages
+from macrolake.llm import backoff_scores, corpus_counts, graph, near_texts, near_vectors, queries, repeated_passages
 from tests.llm.conftest import prose
 from tests.llm.test_texts import plain_words
 
@@ -97,6 +97,23 @@ def test_scores_equal_counts_of_all_other_texts(docs, no_docs, texts):
     assert backoff_scores.score(no_docs).count() == 0
 
 
+def test_document_scores_look_two_words_back(spark, tmp_path):
+    texts = ["a b c d a b e", "a b c x b d", "x b c a b c", "b d a b e e"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    grams = lambda words: Counter(tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1))
+    for row in queries.document_scores(spark, str(tmp_path)).collect():
+        others = sum((grams(t.split()) for i, t in enumerate(texts) if i != row["doc_id"]), Counter())
+        others[()] = sum(len(t.split()) for i, t in enumerate(texts) if i != row["doc_id"])
+        words, expected = texts[row["doc_id"]].split(), 0.0
+        for i in range(len(words)):
+            for back in (2, 1, 0):
+                seen = tuple(words[i - back:i + 1]) if i >= back else None
+                if others[seen]:
+                    expected += math.log(others[seen] / others[seen[:-1]]) + (2 - back) * math.log(0.4)
+                    break
+        assert math.isclose(row["log_score"], expected, rel_tol=1e-9)
+
+
 def test_repeated_passages_are_found_after_insertions(docs, no_docs):
     # Texts 5 to 7 are copies or nearly, 14 and 15 share their last 70 words in another case.
     got = {r["doc_id"]: r for r in repeated_passages.find(docs).collect()}
