@@ -4,7 +4,8 @@ Every vector starts with neighbours from random projections. In each round
 the neighbours of a vector are compared with each other, because neighbours of
 a neighbour tend to be neighbours too. Lists that are full of near-duplicates
 are then enlarged: the links that other starts found join them, and all that are
-connected are compared. The recall is measured against exact searches.
+connected are compared. The recall is measured against exact searches; where it
+stays too low, all vectors of a label are compared.
 """
 
 from __future__ import annotations
@@ -26,10 +27,14 @@ MAX_ROUNDS = 5
 DIRECTIONS = 3
 # Refining stops once fewer than this share of all neighbours changed in a round.
 SETTLED = 0.05
-# The audit searches exactly for the partners of this many vectors.
-AUDITED = 200
+# The audit searches exactly for the partners of so many vectors: of more where fewer than
+# SEPARATE of them have partners outside large groups.
+AUDITED = (2_000, 20_000)
+SEPARATE = 200
 LEAST_RECALL = 0.99
 MAX_STARTS = 6
+# Rows of a label that a task compares with as many others when all are compared.
+LABEL_ROWS = 1024
 
 _UNIT = "label long, id long, vector binary"
 
@@ -139,28 +144,54 @@ def neighbour_graph(units: DataFrame, seeds: DataFrame, before: DataFrame | None
     return graph
 
 
-def recall(units: DataFrame, links: DataFrame, threshold: float) -> float:
-    """The share of links, among those of AUDITED vectors, that ``links`` (``id``, ``n``) counts."""
-    asked = (units.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(AUDITED)).collect()
-    sent = units.sparkSession.sparkContext.broadcast([(r["label"], r["id"], bytes(r["vector"])) for r in asked])
+def _partners(units: DataFrame, threshold: float, size: int) -> DataFrame:
+    """Of ``size`` vectors, those with partners: their number of partners (``partners``) and of copies of them (``true``)."""
+    asked = units.orderBy(F.xxhash64("id", F.lit(1)), "id").limit(size).collect()
+    queries = {}
+    for row in asked:
+        queries.setdefault(row["label"], []).append((row["id"], bytes(row["vector"])))
+    sent = units.sparkSession.sparkContext.broadcast(queries)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             labels, ids = batch.column("label").to_numpy(), batch.column("id").to_numpy()
             copies, values = batch.column("copies").to_numpy(), batch.column("vector")
-            found = {}
-            for label in {query[0] for query in sent.value}:
+            for label in np.unique(labels):
                 own = np.flatnonzero(labels == label)
-                queries = [query for query in sent.value if query[0] == label]
-                if len(own):
-                    near = _vectors(pa.array([q[2] for q in queries])) @ _vectors(values.take(pa.array(own))).T >= threshold
-                    near &= np.array([q[1] for q in queries])[:, None] != ids[own]
-                    found |= {q[1]: int(n) for q, n in zip(queries, near @ copies[own]) if n}
-            yield pa.RecordBatch.from_arrays([pa.array(list(found), pa.int64()), pa.array(list(found.values()), pa.int64())], ["id", "true"])
-
-    true = units.mapInArrow(search, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    total = true.join(links, "id", "left").agg(F.sum("true"), F.sum(F.least("true", F.coalesce("n", F.lit(0))))).first()
-    return total[1] / total[0] if total[0] else 1.0
+                vectors, queries = _vectors(values.take(pa.array(own))), sent.value.get(label, [])
+                for low in range(0, len(queries), LABEL_ROWS):
+                    part = queries[low:low + LABEL_ROWS]
+                    asked = np.array([query[0] for query in part])
+                    near = _vectors(pa.array([query[1] for query in part])) @ vectors.T >= threshold
+                    near &= asked[:, None] != ids[own]
+                    some = near.any(1)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(asked[some]), pa.array(near[some].sum(1)), pa.array(near[some] @ copies[own])],
+                        ["id", "partners", "true"])
+
+    return saved(units.mapInArrow(search, "id long, partners long, true long")
+                 .groupBy("id").agg(F.sum("partners").alias("partners"), F.sum("true").alias("true")))
+
+
+def audit_sample(units: DataFrame, threshold: float) -> DataFrame | None:
+    """Exact partners of enough vectors to measure a recall by; None where partners are too rare for that."""
+    total = units.count()
+    for size in AUDITED:
+        true = _partners(units, threshold, size)
+        if size >= total or true.where(F.col("partners") <= NEIGHBOURS).count() >= SEPARATE:
+            return true
+    return None
+
+
+def recall(true: DataFrame, links: DataFrame) -> float:
+    """The share of its partners that ``links`` (``id``, ``n``) counts for a vector, on average.
+
+    Vectors with few partners and members of large groups are averaged apart,
+    and the lower figure is returned, so that neither hides the other's losses.
+    """
+    share = F.least("true", F.coalesce("n", F.lit(0))) / F.col("true")
+    shares = true.join(links, "id", "left").groupBy(F.col("partners") <= NEIGHBOURS).agg(F.avg(share).alias("share"))
+    return min((row["share"] for row in shares.collect()), default=1.0)
 
 
 def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame:
@@ -170,26 +201,31 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame
     ``component_id`` (the smallest id that links lead to, its own included),
     one row for each row of ``embeddings``. Vectors that are null, zero or
     hold null or non-finite components, and those without a label, link with
-    nothing. New starts are added until the audited recall is LEAST_RECALL,
-    at most MAX_STARTS.
+    nothing. New starts are added until the audited recall is LEAST_RECALL.
+    If MAX_STARTS do not reach it, or it cannot be measured, all vectors of a
+    label are compared, which takes time by the square of their number.
     """
     marks = saved(unit_vectors(embeddings))
     copies = marks.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     units = saved(copies)
+    compare = lambda rows: _linked(rows, threshold)
+    count = lambda links: links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
+    true = audit_sample(units, threshold)
     graph = near = None
-    for start in range(MAX_STARTS):
+    for start in range(MAX_STARTS if true is not None else 0):
         seeds = saved(reduce(DataFrame.union, [_seeds(units, start * DIRECTIONS + k) for k in range(DIRECTIONS)]))
         graph = neighbour_graph(units, seeds, graph)
         # Among many near-duplicates short lists fall into parts; links along other directions join them.
         linked = seeds.union(graph.select("a", "b", "cosine")).where(F.col("cosine") >= threshold - 1e-9).select("a", "b")
         near = near.union(linked) if near else linked
         members = connected_components(near).withColumnRenamed("node", "id").join(units, "id")
-        links = saved(links_within(members.select("component", "id", "copies", "vector"), lambda rows: _linked(rows, threshold)))
-        counted = links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
-        if recall(units, counted, threshold) >= LEAST_RECALL:
+        links = saved(links_within(members.select("component", "id", "copies", "vector"), compare))
+        if recall(true, count(links)) >= LEAST_RECALL:
             break
+    else:
+        links = saved(links_within(units.withColumnRenamed("label", "component"), compare, LABEL_ROWS))
     classes = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")
-    found = (units.join(counted, "id", "left").join(classes, "id", "left")
+    found = (units.join(count(links), "id", "left").join(classes, "id", "left")
              .select("label", "vector", F.coalesce("component", "id").alias("component_id"),
                      (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     placed = marks.join(found, ["label", "vector"]).select("id", "n_links", "component_id")

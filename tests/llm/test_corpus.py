@@ -69,6 +69,18 @@ def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     assert near_vectors.near_duplicates(table.limit(0)).count() == 0
 
 
+def test_separate_pairs_beside_a_large_group_are_found(spark, monkeypatch):
+    monkeypatch.setattr(near_vectors, "MAX_STARTS", 1)
+    rng = np.random.default_rng(5)
+    alone, centre = rng.normal(size=(3000, 64)), rng.normal(size=64)
+    vectors = np.concatenate([alone, alone[:300] + rng.normal(size=(300, 64)) * 0.1, centre + rng.normal(size=(700, 64)) * 0.05])
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    expected = (unit @ unit.T >= 0.98).sum(1) - 1
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {row["vec_id"]: row["n_links"] for row in near_vectors.near_duplicates(table).collect()}
+    assert [i for i, n in enumerate(expected) if got[i] != n] == []
+
+
 def test_totals_of_a_corpus_pass_32_bits(spark):
     docs = spark.createDataFrame([(i, "a") for i in range(4)], "id long, text string")
     keys_of = lambda ids, texts: (np.array([5], np.uint64), np.array([3_000_000_000]), np.zeros(0, np.int64))
