@@ -24,6 +24,8 @@ from macrolake.llm.words import mix, shingles, words_of
 
 SKETCH = 64
 BUCKET_ROWS = 400
+# Steps that the first runs allow for: one, and two splits of a bucket.
+FIRST_STEPS = 3
 # Four standard errors of a similarity estimated from a sketch, at the similarity 0.8.
 MARGIN = 4 * math.sqrt(0.8 * 0.2 / SKETCH)
 
@@ -82,14 +84,50 @@ def _steps(paths: np.ndarray, sketches: np.ndarray, turn: int, threshold: float)
     return steps
 
 
-def _candidates(texts: DataFrame, threshold: float, runs: int) -> DataFrame:
-    """Edges that connect all texts likely to be similar; ``texts`` has ``id`` and ``sketch``."""
+def runs_for(steps: int, threshold: float, recall: float) -> int:
+    """How many runs connect a pair at the threshold with the chance ``recall`` if buckets take so many steps.
+
+    A pair is lost in a run once none of its common buckets' next ones is common,
+    so each step needs more runs. The sketches of such a pair agree in more or
+    fewer places by chance, which counts too.
+    """
+    places = np.arange(SKETCH + 1)
+    weights = np.array([math.comb(SKETCH, k) * threshold**k * (1 - threshold)**(SKETCH - k) for k in places.tolist()])
+    together = np.ones(SKETCH + 1)
+    for _ in range(steps):
+        met = together * places / SKETCH
+        together = 1 - (1 - met) * (1 - (1 / threshold - 1) * met)
+    runs = 1
+    while weights @ (1 - together)**runs > 1 - recall:
+        runs += 1
+    return runs
+
+
+def _connected(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """Edges of as many runs as each text needs for the steps that its buckets took."""
+    done, wanted, edges = 0, runs_for(FIRST_STEPS, threshold, recall), None
+    while True:
+        found, levels = _candidates(texts, threshold, range(done, wanted))
+        edges, done = edges.union(found) if edges else found, wanted
+        # Only texts in buckets that were split too often need more runs, and they meet each other there.
+        deep = [rows for steps, rows in enumerate(levels, 2) if runs_for(steps, threshold, recall) > done]
+        if not deep:
+            return edges
+        texts = saved(texts.join(deep[0].select("id").distinct(), "id", "left_semi"))
+        wanted = runs_for(len(levels) + 1, threshold, recall)
+
+
+def _candidates(texts: DataFrame, threshold: float, runs: range) -> tuple[DataFrame, list[DataFrame]]:
+    """Edges that connect texts likely to be similar, and the rows of buckets after each split.
+
+    ``texts`` has ``id`` and ``sketch``.
+    """
     kind = "path long, id long, sketch binary, pivot long"
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sketches = _sketch_rows(batch.column("sketch"))
-            for run in range(runs):
+            for run in runs:
                 yield from _bucketed(batch, sketches, np.full(len(sketches), run, np.uint64), 0)
 
     def _bucketed(batch, sketches, paths, turn):
@@ -129,7 +167,7 @@ def _candidates(texts: DataFrame, threshold: float, runs: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
     rows, turn = texts.mapInArrow(begin, kind), 0
-    edges = []
+    edges, levels = [], []
     while True:
         turn += 1
         large = saved(rows.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where(F.col("n") > BUCKET_ROWS))
@@ -142,10 +180,11 @@ def _candidates(texts: DataFrame, threshold: float, runs: int) -> DataFrame:
         found = saved(rows.drop("pivot").join(pivots.drop("n"), "path").mapInArrow(split(turn), kind))
         edges.append(found.where("pivot is not null").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
         rows = found.where("pivot is null")
+        levels.append(rows)
     joined = edges[0]
     for more in edges[1:]:
         joined = joined.union(more)
-    return joined
+    return joined, levels
 
 
 def _shingle_links(threshold: float):
@@ -180,12 +219,10 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, threshold: float = 0.8, r
     texts and texts without words link with nothing. ``recall`` is the chance
     to connect a pair just at the threshold; copies of a text always are.
     """
-    # A pair at the threshold shares a sampled minimum with that chance, twice if its bucket is split.
-    runs = math.ceil(math.log(1 - recall) / math.log(1 - threshold**2))
     marks = saved(_fingerprints(docs, shingle))
     copies = marks.groupBy("first", "second").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
     texts = saved(marks.join(copies.select("id", "copies"), "id"))
-    groups = connected_components(_candidates(texts.select("id", "sketch"), threshold, runs))
+    groups = connected_components(_connected(texts.select("id", "sketch"), threshold, recall))
     groups = saved(groups.join(texts.select(F.col("id").alias("node"), "copies"), "node"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

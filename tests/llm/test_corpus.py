@@ -51,6 +51,39 @@ def test_near_texts_equal_a_comparison_of_all_pairs(spark, docs, no_docs, texts,
     assert near_texts.near_duplicates(no_docs).count() == 0
 
 
+def test_texts_in_often_split_buckets_get_more_runs(spark, monkeypatch):
+    # All texts share a third of their words in a row, so that buckets are split again and again.
+    monkeypatch.setattr(near_texts, "BUCKET_ROWS", 5)
+    runs, depths, candidates = [], [], near_texts._candidates
+
+    def noted(texts, threshold, some):
+        found, levels = candidates(texts, threshold, some)
+        runs.append(some)
+        depths.append(len(levels) + 1)
+        return found, levels
+
+    monkeypatch.setattr(near_texts, "_candidates", noted)
+    rows = [(i, f"{prose(1, 50)} {prose(100 + i, 70)}") for i in range(300)]
+    near_texts.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).count()
+    assert depths[0] > 3 and runs[-1].stop >= near_texts.runs_for(max(depths), 0.8, 0.9995)
+
+
+def test_runs_keep_pairs_together_through_many_steps():
+    rng, pairs, steps = np.random.default_rng(9), 20_000, 7
+    left = rng.integers(0, 2**16, (pairs, near_texts.SKETCH), dtype=np.uint16)
+    right = np.where(rng.random(left.shape) < 0.8, left, left + np.uint16(1))
+    met = np.zeros(pairs, bool)
+    for run in range(near_texts.runs_for(steps, 0.8, 0.9995)):
+        # Common buckets of each pair; each pair starts on a path of its own.
+        owner, paths = np.arange(pairs), near_texts.mix(np.arange(pairs, dtype=np.uint64) + np.uint64(run * pairs))
+        for turn in range(steps):
+            both = [near_texts._steps(paths, side[owner], turn, 0.8) for side in (left, right)]
+            same = [(taken[a == b], a[a == b]) for (taken, a), (_, b) in zip(*both)]
+            owner, paths = np.concatenate([owner[t] for t, _ in same]), np.concatenate([p for _, p in same])
+        met[owner] = True
+    assert (~met).mean() <= 0.001
+
+
 def test_near_vectors_equal_a_comparison_of_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(150, 16))
