@@ -6,18 +6,25 @@ files come from the folder that the environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from macrolake.llm import (
-    backoff_scores, decontamination, near_texts, near_vectors, pieces, quality, repeated_passages, secret_spans,
-    token_counts, toxicity)
+    backoff_scores, centroids, decontamination, near_texts, near_vectors, packing, pieces, quality, repeated_passages,
+    resampling, secret_spans, token_counts, toxicity)
+from macrolake.llm.graph import saved
 from macrolake.sources.tables import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 TOKEN_LIMIT = 512
+SEQUENCE_TOKENS = 2048
 QUALITY_SCORE = 0.7
 
 
@@ -109,3 +116,40 @@ def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that repeat a passage of another one, with the passages."""
     return repeated_passages.find(read_table(spark, tables_dir, "documents"))
+
+
+@F.arrow_udf(LongType())
+def _ids_crc32(ids: pa.Array) -> pa.Array:
+    """CRC-32 of each list of ids as little-endian 32-bit numbers."""
+    flat, bounds = ids.values.to_numpy().astype("<u4"), ids.offsets.to_numpy()
+    return pa.array([zlib.crc32(flat[a:b]) for a, b in zip(bounds[:-1], bounds[1:])], pa.int64())
+
+
+def document_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document lies in training sequences of at most 2048 tokens."""
+    pieces_found = packing.token_pieces(
+        read_table(spark, tables_dir, "documents"), tokenizer_path(WORD_VOCABULARY), SEQUENCE_TOKENS)
+    digests = pieces_found.select("doc_id", "piece", "start", F.size("ids").cast("long").alias("length"),
+                                  _ids_crc32("ids").alias("ids_crc32"))
+    return packing.pack(saved(digests), SEQUENCE_TOKENS)
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding of 64 components among 40, with distances summed up and a centroid digest."""
+    points = centroids.grid_points(read_table(spark, tables_dir, "embeddings"), dimensions=64, scale=256)
+    assigned, found = centroids.cluster(points, centroids.starting_centroids(points, 40, seed=2), rounds=5)
+    assigned = saved(assigned)
+    digest = lambda centroid: hashlib.sha256(",".join(map(str, centroid.tolist())).encode()).hexdigest()
+    distances = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())
+    clusters = spark.createDataFrame(
+        [(i, total, sum(distances.values()), digest(found[i])) for i, total in distances.items()],
+        "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(clusters), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_resample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn towards the words of the benchmark."""
+    docs, benchmark = (read_table(spark, tables_dir, name) for name in ("documents", "benchmark"))
+    drawn = resampling.resample(resampling.weigh(docs, benchmark), percent=10, min_words=20, seed=2024)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
