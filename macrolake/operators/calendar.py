@@ -206,6 +206,36 @@ def build_calendar(landed: DataFrame, mapping: dict[str, str] | None = None,
     return rows.filter(F.col("datetime_utc").isNotNull()).select(*SILVER_CALENDAR_COLUMNS)
 
 
+def page_event_rows(decoded: DataFrame) -> DataFrame:
+    """``release_rows`` of all pages with their decoding ``method``; a page without events is one row without any."""
+    days = decoded.select(*PAGE_KEYS, "method", F.posexplode_outer(_days(F.col("doc"))).alias("day_index", "day"))
+    events = days.select(*PAGE_KEYS, "method", "day_index",
+                         F.posexplode_outer(_events(F.col("day"))).alias("event_index", "ev"))
+    typed = typed_fields(cleaned_fields(resolved_fields(event_fields(events))))
+    return computed_once(typed, "page_id", "method", "event_index", *SILVER_CALENDAR_COLUMNS[:-2],
+                         (F.col("actual") - F.col("forecast")).alias("surprise_factor"),
+                         eastern_to_utc(F.col("local_time")).alias("datetime_utc"))
+
+
+def silver_rows(page_events: DataFrame) -> DataFrame:
+    """The dated releases among ``page_event_rows``."""
+    dated = F.col("event_index").isNotNull() & F.col("datetime_utc").isNotNull()
+    return page_events.filter(dated).select(*SILVER_CALENDAR_COLUMNS)
+
+
+def quarantined(page_events: DataFrame) -> DataFrame:
+    """The pages among ``page_event_rows`` that yield no event: 'unparseable' or 'no_events'."""
+    return (page_events.groupBy("source", "year", "month", "page_id")
+            .agg(F.count("event_index").alias("n"), F.first("method").alias("method")).filter(F.col("n") == 0)
+            .select("source", "year", "month", "page_id",
+                    F.when(F.col("method") == "failed", "unparseable").otherwise("no_events").alias("reason")))
+
+
+def usable_pages(page_events: DataFrame) -> DataFrame:
+    """Ids of the pages among ``page_event_rows`` that list at least one event."""
+    return page_events.filter(F.col("event_index").isNotNull()).select("page_id").distinct()
+
+
 def quarantine_pages(landed: DataFrame, body: str = "body") -> DataFrame:
     """Landed pages that yield no event: 'unparseable' or 'no_events'."""
     counts = page_counts(decode_pages(landed, body))

@@ -13,45 +13,50 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.calendar import build_calendar, quarantine_pages
-from ..operators.candles import candles_of_files, current_layouts, verdicts_from
-from ..sources.price_files import bind_cells
+from ..operators.calendar import decode_pages, page_event_rows, quarantined, silver_rows, usable_pages
+from ..operators.candles import SILVER_CANDLE_COLUMNS, candles_of_files, verdicts_from
 from ..schemas import BRONZE_PRICE_COLUMNS, BRONZE_PRICE_PARTITIONS, CALENDAR_COLUMNS, CANDLE_COLUMNS
-from ..session import work_root
-from ..sources.calendar_pages import (MONTH_KEYS, choose_landed, scan_bronze_documents,
+from ..session import BROADCAST_MAX_ROWS
+from ..sources.calendar_pages import (MONTH_KEYS, choose_landed, landable, newest_first, scan_bronze_documents,
                                       write_bronze_documents)
 from ..sources.downloads import landed_download_bars
-from .lake import (TABLE_PARTITIONS, TABLE_SCHEMAS, Lake, partition_folder, partition_label, pending_targets,
-                   read_or_empty, set_aside, write_silver)
+from ..sources.price_files import bind_cells, current_files, file_inventory, header_layouts
+from .lake import (TABLE_PARTITIONS, TABLE_SCHEMAS, Lake, candle_table, freeze, partition_folder, partition_label,
+                   pending_targets, read_or_empty, set_aside, write_silver, written_partitions)
+from .small_tables import append_rows, read_table, replace_table
 
 MANIFEST_SCHEMA = "source STRING, year STRING, month STRING, page_id BIGINT, fetched_at TIMESTAMP_NTZ"
 WRITE_REPORT_SCHEMA = "table_name STRING, partition STRING, rows BIGINT"
+# A bronze price file of at most this many bytes is incomplete.
+MIN_PRICE_FILE_BYTES = 5000
 
 
-def freeze(frame: DataFrame) -> DataFrame:
-    """Pin a small decision table in the shared checkpoint folder."""
-    work_root(frame.sparkSession)
-    return frame.checkpoint(eager=True)
+def _broadcast_bounded(frozen: DataFrame) -> DataFrame:
+    """A pinned lookup table, broadcast only when its row count is bounded."""
+    return F.broadcast(frozen) if frozen.count() <= BROADCAST_MAX_ROWS else frozen
 
 
 # ------------------------------------------------------------- calendar
 
 def calendar_manifest(spark: SparkSession, lake: Lake) -> DataFrame:
     """Landed months with the page_id and fetched_at of their bronze document."""
-    return read_or_empty(spark, lake.calendar_manifest, MANIFEST_SCHEMA)
+    return read_table(spark, lake.calendar_manifest, MANIFEST_SCHEMA)
 
 
 def land_calendar_pages(spark: SparkSession, pages: DataFrame, lake: Lake, which: str = "earliest",
                         months: DataFrame | None = None) -> DataFrame:
-    """Land the chosen fetch of every calendar month not landed yet; returns the months landed now."""
+    """Land the chosen fetch of every calendar month not landed yet; returns the months landed now.
+
+    Bodies go from the scan straight to their folders: only ids are shuffled.
+    """
     chosen_ids = choose_landed(pages, which).select(*MONTH_KEYS, "page_id", "fetched_at")
     if months is not None:
         chosen_ids = chosen_ids.join(months.select(*MONTH_KEYS), MONTH_KEYS, "left_semi")
     new = freeze(chosen_ids.join(calendar_manifest(spark, lake).select(*MONTH_KEYS), MONTH_KEYS, "left_anti"))
-    bodies = pages.select("page_id", "body").join(new, "page_id", "left_semi")
-    write_bronze_documents(new.join(bodies, "page_id").select(*MONTH_KEYS, "page_id", "fetched_at", "body"),
-                           lake.bronze_calendar)
-    new.select(*MONTH_KEYS, "page_id", "fetched_at").coalesce(1).write.mode("append").parquet(lake.calendar_manifest)
+    bodies = pages.select("page_id", *MONTH_KEYS, "body").join(_broadcast_bounded(new.select("page_id")),
+                                                               "page_id", "left_semi")
+    write_bronze_documents(bodies, lake.bronze_calendar)
+    append_rows(spark, new.select(*MONTH_KEYS, "page_id", "fetched_at"), lake.calendar_manifest)
     return new
 
 
@@ -65,6 +70,17 @@ def landed_documents(spark: SparkSession, lake: Lake, years: list[str] | None =
                                                   F.col("payload").alias("body"))
 
 
+def _page_origin() -> F.Column:
+    return F.concat(F.lit("page "), F.col("page_id").cast("string"))
+
+
+def _write_calendar(spark: SparkSession, lake: Lake, events: DataFrame, targets: DataFrame) -> DataFrame:
+    """Write the months of ``targets`` from their pages' decoded events, and record pages without any."""
+    append_rows(spark, quarantined(events), lake.quarantine("calendar_pages"))
+    written = write_silver(spark, lake, "forex_calendar", silver_rows(events), targets)
+    return written.select(F.lit("forex_calendar").alias("table_name"), "partition", "rows")
+
+
 def load_calendar(spark: SparkSession, lake: Lake, years: list[str] | None = None,
                   months: DataFrame | None = None) -> DataFrame:
     """Build silver releases for landed months, or those of ``months``, without finished silver output.
@@ -72,15 +88,42 @@ def load_calendar(spark: SparkSession, lake: Lake, years: list[str] | None = Non
     Pages yielding no event are recorded in the calendar quarantine. Returns
     the (table_name, partition, rows) of partitions written now.
     """
-    docs = landed_documents(spark, lake, years)
+    landed = calendar_manifest(spark, lake).select(*MONTH_KEYS, "page_id", _page_origin().alias("origin"))
+    if years is not None:
+        landed = landed.filter(F.col("year").isin([str(year) for year in years]))
     if months is not None:
-        docs = docs.join(months.select(*MONTH_KEYS), MONTH_KEYS, "left_semi")
-    targets = freeze(pending_targets(spark, lake, "forex_calendar", docs.select(*MONTH_KEYS)))
-    todo = docs.join(targets, MONTH_KEYS, "left_semi")
-    (quarantine_pages(todo).coalesce(1).write.mode("append").parquet(lake.quarantine("calendar_pages")))
-    rows = build_calendar(todo)
-    written = write_silver(spark, lake, "forex_calendar", rows, targets)
-    return written.select(F.lit("forex_calendar").alias("table_name"), "partition", "rows")
+        landed = landed.join(months.select(*MONTH_KEYS), MONTH_KEYS, "left_semi")
+    targets = freeze(pending_targets(spark, lake, "forex_calendar", landed))
+    if targets.isEmpty():
+        return empty_write_report(spark)
+    docs = landed_documents(spark, lake, years).join(_broadcast_bounded(targets.select("page_id")), "page_id", "left_semi")
+    # Each page is decoded once, for its releases and its rejection.
+    return _write_calendar(spark, lake, freeze(page_event_rows(decode_pages(docs))), targets)
+
+
+def refresh_calendar_months(spark: SparkSession, pages: DataFrame, lake: Lake) -> DataFrame:
+    """Bring every calendar month to its newest usable fetch, replacing what an earlier one left.
+
+    A fetch is usable when it decodes and lists an event, so a later broken or
+    empty one displaces nothing. Months that hold their newest usable fetch
+    already are left untouched. Bronze keeps up: the month's document and
+    manifest entry become those of the fetch used. Returns the (table_name,
+    partition, rows) of months written now.
+    """
+    events = freeze(page_event_rows(decode_pages(landable(pages))))
+    usable = pages.select("page_id", *MONTH_KEYS, "fetched_at").join(usable_pages(events), "page_id", "left_semi")
+    newest = (usable.withColumn("_rank", F.row_number().over(newest_first(*MONTH_KEYS)))
+              .filter(F.col("_rank") == 1).select(*MONTH_KEYS, "page_id", "fetched_at"))
+    targets = freeze(pending_targets(spark, lake, "forex_calendar", newest.withColumn("origin", _page_origin()),
+                                     same_origin=True))
+    if targets.isEmpty():
+        return empty_write_report(spark)
+    chosen = pages.select("page_id", *MONTH_KEYS, "body").join(_broadcast_bounded(targets.select("page_id")),
+                                                               "page_id", "left_semi")
+    write_bronze_documents(chosen, lake.bronze_calendar)
+    kept = calendar_manifest(spark, lake).join(targets, MONTH_KEYS, "left_anti")
+    replace_table(spark, kept.unionByName(targets.select(*MONTH_KEYS, "page_id", "fetched_at")), lake.calendar_manifest)
+    return _write_calendar(spark, lake, events.join(targets.select("page_id"), "page_id", "left_semi"), targets)
 
 
 def silver_calendar(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -91,32 +134,35 @@ def silver_calendar(spark: SparkSession, lake: Lake) -> DataFrame:
 # -------------------------------------------------------------- candles
 
 def load_candles(spark: SparkSession, lines: DataFrame, lake: Lake, timeframe: str = "h1",
-                 partitions: DataFrame | None = None) -> DataFrame:
-    """Build silver candles for partitions whose current file is accepted and not finished.
-
-    Rejected files are recorded with their reason. Returns (table_name,
-    partition, rows) of partitions written now.
+                 partitions: DataFrame | None = None, same_file: bool = False) -> DataFrame:
+    """Build silver candles of one timeframe from the current files of unfinished partitions.
+
+    Which files are pending follows from their metadata, so a rerun parses no
+    finished or rejected file. With ``same_file``, a partition built from
+    anything but its current file is pending too. Rejected files are recorded
+    with their reason. Returns (table_name, partition, rows) of partitions
+    written now.
     """
-    keys = TABLE_PARTITIONS["price_action"]
-    tf_lines, layouts = current_layouts(lines, timeframe)
-    verdicts = freeze(verdicts_from(bind_cells(tf_lines, layouts), layouts))
-    (verdicts.filter(F.col("reason").isNotNull()).coalesce(1)
-     .write.mode("append").parquet(lake.quarantine("candle_files")))
-    accepted = verdicts.filter(F.col("reason").isNull())
+    table = candle_table(timeframe)
+    files = current_files(lines, timeframe)
     if partitions is not None:
-        accepted = accepted.join(partitions.select(*keys), keys, "left_semi")
-    targets = freeze(pending_targets(spark, lake, "price_action", accepted.select(*keys)))
-    # Layouts and verdicts are derived once: the load binds only the accepted
-    # current files of pending partitions, without a second verdict pass.
-    files = accepted.join(targets, keys, "left_semi").select("file_id")
-    rows = candles_of_files(tf_lines, layouts, files)
-    written = write_silver(spark, lake, "price_action", rows, targets)
-    return written.select(F.lit("price_action").alias("table_name"), "partition", "rows")
+        files = files.join(partitions.select(*TABLE_PARTITIONS[table]), TABLE_PARTITIONS[table], "left_semi")
+    files = files.withColumn("origin", F.concat(F.lit("file "), F.col("file_id").cast("string")))
+    targets = freeze(pending_targets(spark, lake, table, files, same_file))
+    if targets.isEmpty():
+        return empty_write_report(spark)
+    lines = lines.filter(F.col("timeframe") == timeframe)
+    layouts = _broadcast_bounded(freeze(header_layouts(lines, targets.drop("origin"))))
+    verdicts = freeze(verdicts_from(bind_cells(lines, layouts), layouts))
+    append_rows(spark, verdicts.filter(F.col("reason").isNotNull()), lake.quarantine("candle_files"))
+    rows = candles_of_files(lines, layouts, verdicts.filter(F.col("reason").isNull()).select("file_id"))
+    written = write_silver(spark, lake, table, rows, targets)
+    return written.select(F.lit(table).alias("table_name"), "partition", "rows")
 
 
-def silver_candles(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_or_empty(spark, lake.silver("price_action"), TABLE_SCHEMAS["price_action"]) \
-        .select(*CANDLE_COLUMNS)
+def silver_candles(spark: SparkSession, lake: Lake, timeframe: str = "h1") -> DataFrame:
+    table = candle_table(timeframe)
+    return read_or_empty(spark, lake.silver(table), TABLE_SCHEMAS[table]).select(*CANDLE_COLUMNS)
 
 
 # ------------------------------------------------------------ downloads
@@ -125,22 +171,52 @@ BRONZE_PRICE_SCHEMA = ("timestamp TIMESTAMP_NTZ, open DOUBLE, high DOUBLE, low D
                        "volume DOUBLE, feed STRING, pair STRING, year STRING")
 
 
-def land_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake,
-                         include_last_day: bool = False) -> DataFrame:
-    """Land in-year bars of the first request per (feed, pair, year) not landed yet, as headed CSV."""
+def land_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake, include_last_day: bool = False,
+                         unwanted: DataFrame | None = None) -> DataFrame:
+    """Land in-year bars of the first request per (feed, pair, year) not landed yet, as headed CSV.
+
+    Partitions listed in ``unwanted`` are left out. Returns the partitions landed now.
+    """
+    keys = BRONZE_PRICE_PARTITIONS
     bars = landed_download_bars(downloads, include_last_day)
-    existing = read_or_empty(spark, lake.bronze_prices, BRONZE_PRICE_SCHEMA, fmt="csv", header="true") \
-        .select(*BRONZE_PRICE_PARTITIONS).distinct()
-    new_parts = freeze(bars.select(*BRONZE_PRICE_PARTITIONS).distinct()
-                       .join(existing, BRONZE_PRICE_PARTITIONS, "left_anti"))
-    (bars.join(new_parts, BRONZE_PRICE_PARTITIONS, "left_semi")
-     .select(*BRONZE_PRICE_COLUMNS, *BRONZE_PRICE_PARTITIONS)
-     .repartition(*BRONZE_PRICE_PARTITIONS)
+    new_parts = bars.select(*keys).distinct().join(written_partitions(spark, lake.bronze_prices, keys), keys, "left_anti")
+    if unwanted is not None:
+        new_parts = new_parts.join(unwanted, keys, "left_anti")
+    new_parts = freeze(new_parts)
+    (bars.join(_broadcast_bounded(new_parts), keys, "left_semi")
+     .select(*BRONZE_PRICE_COLUMNS, *keys)
+     .repartition(*keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
-     .partitionBy(*BRONZE_PRICE_PARTITIONS).csv(lake.bronze_prices))
+     .partitionBy(*keys).csv(lake.bronze_prices))
     return new_parts
 
 
+def load_downloaded_candles(spark: SparkSession, lines: DataFrame, downloads: DataFrame, lake: Lake) -> DataFrame:
+    """Build hourly candles from price files, and from downloads where a file is missing or incomplete.
+
+    A partition whose current file has at most 5,000 bytes, or none, takes the
+    landed download as a whole; every other one takes its file, even a rejected
+    one. A partition that another source filled before is rebuilt, so none
+    mixes two. Returns (table_name, partition, rows) of partitions written now.
+    """
+    keys = BRONZE_PRICE_PARTITIONS
+    inventory = file_inventory(lines.filter(F.col("timeframe") == "h1")).filter("is_current").select(*keys, "bytes")
+    complete = freeze(inventory.filter(F.col("bytes") > MIN_PRICE_FILE_BYTES).select(*keys))
+    land_price_downloads(spark, downloads, lake, unwanted=complete)
+    replaced = freeze(written_partitions(spark, lake.bronze_prices, keys).join(complete, keys, "left_anti"))
+    kept = inventory.select(*keys).join(replaced, keys, "left_anti")
+    from_files = load_candles(spark, lines, lake, partitions=kept, same_file=True)
+
+    targets = freeze(pending_targets(spark, lake, candle_table(), replaced.withColumn("origin", F.lit("download")),
+                                     same_origin=True))
+    if targets.isEmpty():
+        return from_files
+    bars = (bronze_price_bars(spark, lake).join(_broadcast_bounded(targets.select(*keys)), keys, "left_semi")
+            .withColumn("candle_volatility", F.col("high") - F.col("low")).select(*SILVER_CANDLE_COLUMNS))
+    written = write_silver(spark, lake, candle_table(), bars, targets)
+    return from_files.unionByName(written.select(F.lit(candle_table()).alias("table_name"), "partition", "rows"))
+
+
 def bronze_price_bars(spark: SparkSession, lake: Lake) -> DataFrame:
     """Landed download bars read back with their header."""
     return (read_or_empty(spark, lake.bronze_prices, BRONZE_PRICE_SCHEMA, fmt="csv", header="true")
@@ -169,7 +245,7 @@ def invalidate_partitions(spark: SparkSession, lake: Lake, calendar_months: list
     if calendar_months:
         named = spark.createDataFrame([list(m) for m in calendar_months], "source STRING, year STRING, month STRING")
         kept = freeze(calendar_manifest(spark, lake).join(named, MONTH_KEYS, "left_anti"))
-        kept.coalesce(1).write.mode("overwrite").parquet(lake.calendar_manifest)
+        replace_table(spark, kept, lake.calendar_manifest)
     if database:
         for source, year, month in calendar_months:
             _drop_catalog_partition(spark, f"{database}.forex_calendar",
@@ -200,9 +276,9 @@ CANDLE_REJECT_SCHEMA = "file_id BIGINT, feed STRING, pair STRING, year STRING, t
 
 def calendar_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
     """Landed pages that yielded no event, each once, however many loads recorded them."""
-    return read_or_empty(spark, lake.quarantine("calendar_pages"), CALENDAR_REJECT_SCHEMA).distinct()
+    return read_table(spark, lake.quarantine("calendar_pages"), CALENDAR_REJECT_SCHEMA).distinct()
 
 
 def candle_quarantine(spark: SparkSession, lake: Lake) -> DataFrame:
     """Rejected price files with their reason, each once, however many loads recorded them."""
-    return read_or_empty(spark, lake.quarantine("candle_files"), CANDLE_REJECT_SCHEMA).distinct()
+    return read_table(spark, lake.quarantine("candle_files"), CANDLE_REJECT_SCHEMA).distinct()

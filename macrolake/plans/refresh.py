@@ -17,14 +17,11 @@ from ..sources import tables
 from ..sources.calendar_pages import MONTH_KEYS, landable
 from ..sources.price_files import current_files, file_inventory
 from . import backfill
+from .backfill import MIN_PRICE_FILE_BYTES
 from .forecasting import train_and_forecast
 from .lake import (TABLE_PARTITIONS, Lake, partition_counts, partition_label, publish_gold_view,
                    register_silver_tables)
 
-# A bronze price file of at most this many bytes is reloaded.
-MIN_PRICE_FILE_BYTES = 5000
-
-
 def expected_months(start: date, end: date) -> Column:
     """Array of (year, month) text pairs: from January of the start year while the 1st <= end."""
     months = F.sequence(F.make_date(F.lit(start.year), F.lit(1), F.lit(1)), F.lit(end),

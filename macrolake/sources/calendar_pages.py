@@ -21,6 +21,11 @@ def landable(pages: DataFrame) -> DataFrame:
     return pages.filter(F.col("body").contains("{"))
 
 
+def newest_first(*keys: str) -> Window:
+    """Order of fetches within ``keys``: the latest first, ties to the larger page_id."""
+    return Window.partitionBy(*keys).orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
+
+
 def choose_landed(pages: DataFrame, which: str = "earliest") -> DataFrame:
     """The landed fetch of each calendar month: one row per (source, year, month).
 
@@ -47,9 +52,9 @@ def write_bronze_documents(landed: DataFrame, root: str) -> None:
     Documents are stored newline-terminated; ``scan_bronze_documents`` removes
     that terminator, so a read gives back the body byte for byte. Months are
     written with dynamic partition overwrite, so other months stay untouched.
+    A month has one document, so bodies need no shuffle to meet others.
     """
     (landed.select("body", *MONTH_KEYS)
-     .repartition(*MONTH_KEYS)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*MONTH_KEYS).text(root))
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from ..functions.codes import impact_code
 from ..functions.times import year_month
 from ..operators.monthly import with_next_month_target
-from ..plans.lake import Lake, read_or_empty, replace_table
+from ..plans.lake import Lake
+from ..plans.small_tables import read_table, replace_table
 from ..schemas import MONTHLY_COLUMNS
 
 GOLD_SCHEMA = ("event_time TIMESTAMP_NTZ, event_name STRING, country STRING, currency STRING, impact STRING, "
@@ -57,12 +58,12 @@ def features_from_state(state: DataFrame) -> DataFrame:
 def apply_monthly_batch(spark: SparkSession, lake: Lake, updates: DataFrame) -> None:
     """Merge updated month aggregates into the kept state and republish the features."""
     path = lake.path("stream", "monthly_state")
-    state = read_or_empty(spark, path, STATE_SCHEMA)
+    state = read_table(spark, path, STATE_SCHEMA)
     keys = ["pair", "year_month"]
     merged = state.join(updates.select(*keys), keys, "left_anti").unionByName(updates.select(*state.columns))
-    replace_table(spark, merged, path, STATE_SCHEMA)
-    replace_table(spark, features_from_state(read_or_empty(spark, path, STATE_SCHEMA)),
-                  lake.path("gold", "monthly_features"), _monthly_schema())
+    replace_table(spark, merged, path)
+    replace_table(spark, features_from_state(read_table(spark, path, STATE_SCHEMA)),
+                  lake.path("gold", "monthly_features"))
 
 
 def _monthly_schema() -> str:
@@ -83,4 +84,4 @@ def start_monthly_stream(spark: SparkSession, gold_folder: str, lake: Lake, chec
 
 
 def streamed_monthly(spark: SparkSession, lake: Lake) -> DataFrame:
-    return read_or_empty(spark, lake.path("gold", "monthly_features"), _monthly_schema()).select(*MONTHLY_COLUMNS)
+    return read_table(spark, lake.path("gold", "monthly_features"), _monthly_schema()).select(*MONTHLY_COLUMNS)
