@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session
-from .operators import approx, audits, calendar as cal, candles as cnd, gold as gld, model as mdl
-from .operators import monthly as mon, reports
-from .plans import backfill, forecasting, refresh
+from .operators import approx, audits, calendar as cal, candles as cnd, gold as gld, history, model as mdl
+from .operators import monthly as mon, reports, surprises
+from .plans import backfill, forecasting, refresh, versions
 from .plans.lake import Lake, register_silver_tables as register_tables, publish_gold_view
 from .schemas import CALENDAR_COLUMNS
 from .sources import calendar_pages as pages_src, downloads, price_files, registry, tables
@@ -133,6 +133,22 @@ def build_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     return backfill.silver_calendar(spark, lake)
 
 
+def refresh_calendar_months(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load each month's first fetch, then bring all months to their newest usable one; returns the silver rows."""
+    spark = _ready(spark)
+    lake = _lake(spark, "refresh-months")
+    pages = tables.calendar_pages(spark, tables_dir)
+    backfill.land_calendar_pages(spark, pages, lake)
+    backfill.load_calendar(spark, lake)
+    backfill.refresh_calendar_months(spark, pages, lake)
+    return backfill.silver_calendar(spark, lake)
+
+
+def calendar_event_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state that the calendar showed of an event, with its validity period."""
+    return history.calendar_event_history(tables.calendar_pages(_ready(spark), tables_dir))
+
+
 def market_moving_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cal.market_moving(silver_calendar(spark, tables_dir)).select(*CALENDAR_COLUMNS)
 
@@ -184,6 +200,20 @@ def build_candles(spark: SparkSession, tables_dir: str, timeframe: str = "h1") -
     return backfill.silver_candles(spark, lake)
 
 
+def load_downloaded_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver candles, taking downloads where a price file is missing or incomplete; returns the silver rows."""
+    spark = _ready(spark)
+    lake = _lake(spark, "load-downloads")
+    backfill.load_downloaded_candles(spark, tables.price_lines(spark, tables_dir),
+                                     tables.quote_downloads(spark, tables_dir), lake)
+    return backfill.silver_candles(spark, lake)
+
+
+def consensus_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One hourly candle per pair and time, the median of all feeds."""
+    return cnd.consensus_candles(silver_candles(spark, tables_dir))
+
+
 def split_pair_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.split_pair_legs(silver_candles(spark, tables_dir).select("pair").distinct())
 
@@ -243,6 +273,14 @@ def register_silver_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return register_tables(spark, lake, DATABASE)
 
 
+def publish_silver_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish both silver tables as they stood at the end of every month with new input; their partitions."""
+    spark = _ready(spark)
+    contents = versions.publish_silver_versions(spark, tables.calendar_pages(spark, tables_dir),
+                                                tables.price_lines(spark, tables_dir), _lake(spark, "versions"))
+    return contents.select("version", "table_name", "partition", "rows", "changed")
+
+
 def gold_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load silver, register it and publish gold_ml_features; returns the view's rows."""
     spark = _ready(spark)
@@ -324,6 +362,17 @@ def pair_release_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.pair_release_exposure(pairs, moving, gold_rows(spark, tables_dir))
 
 
+def news_volatility_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Candle volatility in hours with market-moving news against quiet hours at the same time of day."""
+    return audits.news_volatility_lift(silver_calendar(spark, tables_dir), silver_candles(spark, tables_dir))
+
+
+def surprise_zscore_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Release surprises scaled by their indicator's earlier spread, per pair and month."""
+    calendar, candles = silver_calendar(spark, tables_dir), silver_candles(spark, tables_dir)
+    return surprises.surprise_zscore_features(calendar, candles, mon.monthly_features(gld.gold_features(calendar, candles)))
+
+
 # ------------------------------------------------------------------ approximate summaries
 
 def approx_volatility_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -406,6 +455,11 @@ def evaluate_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.evaluate_holdout(monthly_rows(_ready(spark), tables_dir))
 
 
+def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecasts of each year by a model that knows only the years before."""
+    return forecasting.walk_forward_backtest(monthly_rows(_ready(spark), tables_dir))
+
+
 def forecast_each_run_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly launcher: train and forecast per year of the range not yet published."""
     spark = _ready(spark)

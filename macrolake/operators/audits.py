@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.codes import is_market_moving_impact
-from ..functions.times import year_month
+from ..functions.codes import is_market_moving_impact, pair_legs
+from ..functions.times import hour_start, year_month
 from ..sources.calendar_pages import MONTH_KEYS, landable
-from .calendar import decode_pages, explode_events, field_text, page_counts, release_rows
+from .calendar import decode_pages, explode_events, field_text, market_moving, page_counts, release_rows
 
 CANDLE_PARTITION = ["feed", "pair", "year"]
 
@@ -141,3 +141,27 @@ def calendar_revision_changes(pages: DataFrame) -> DataFrame:
             .select(*MONTH_KEYS, *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
                                    for c in ("first_events", "last_events", "filled", "changed",
                                              "dropped", "added")]))
+
+
+def news_volatility_lift(calendar: DataFrame, candles: DataFrame) -> DataFrame:
+    """Per pair and UTC hour of day: volatility of candles with market-moving news against quiet ones.
+
+    A candle on the full hour is a news candle when a release of either of its
+    currencies falls in its hour, and counts once however many do. Releases are
+    gathered to one row per hour first. That table is bounded by the hours of
+    the calendar's time span, so it is broadcast and no candle is shuffled
+    before it is summed up.
+    """
+    news = (market_moving(calendar).groupBy(hour_start(F.col("datetime_utc")).alias("timestamp"))
+            .agg(F.collect_set("currency").alias("currencies")))
+    ts, volatility = F.col("timestamp"), F.col("candle_volatility")
+    marked = (candles.filter((ts == hour_start(ts)) & volatility.isNotNull())
+              .join(F.broadcast(news), "timestamp", "left")
+              .withColumn("news", F.coalesce(F.arrays_overlap(pair_legs(F.col("pair")), F.col("currencies")), F.lit(False))))
+    is_news = F.col("news")
+    news_mean, quiet_mean = (F.avg(F.when(kind, volatility)) for kind in (is_news, ~is_news))
+    return (marked.groupBy("pair", F.hour(ts).alias("utc_hour"))
+            .agg(F.count_if(is_news).cast("long").alias("news_candles"),
+                 F.count_if(~is_news).cast("long").alias("quiet_candles"),
+                 news_mean.alias("news_volatility"), quiet_mean.alias("quiet_volatility"))
+            .withColumn("lift", F.try_divide("news_volatility", "quiet_volatility")))

@@ -217,10 +217,10 @@ def page_event_rows(decoded: DataFrame) -> DataFrame:
                          eastern_to_utc(F.col("local_time")).alias("datetime_utc"))
 
 
-def silver_rows(page_events: DataFrame) -> DataFrame:
-    """The dated releases among ``page_event_rows``."""
+def silver_rows(page_events: DataFrame, *more: str) -> DataFrame:
+    """The dated releases among ``page_event_rows``, with ``more`` of their columns."""
     dated = F.col("event_index").isNotNull() & F.col("datetime_utc").isNotNull()
-    return page_events.filter(dated).select(*SILVER_CALENDAR_COLUMNS)
+    return page_events.filter(dated).select(*more, *SILVER_CALENDAR_COLUMNS)
 
 
 def quarantined(page_events: DataFrame) -> DataFrame:

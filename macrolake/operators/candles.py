@@ -97,16 +97,16 @@ def quarantine_files(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
 
 
 def candles_from_cells(cells: DataFrame) -> DataFrame:
-    prices = cells.select("feed", "pair", "year", parse_bar_time(F.col("timestamp")).alias("timestamp"),
+    prices = cells.select("file_id", "feed", "pair", "year", parse_bar_time(F.col("timestamp")).alias("timestamp"),
                           *[parse_price(F.col(c)).alias(c) for c in PRICE_COLUMNS])
-    return computed_once(prices, "feed", "pair", "year", "timestamp", *PRICE_COLUMNS,
+    return computed_once(prices, "file_id", "feed", "pair", "year", "timestamp", *PRICE_COLUMNS,
                          (F.col("high") - F.col("low")).alias("candle_volatility"))
 
 
 def candles_of_files(lines: DataFrame, layouts: DataFrame, file_ids: DataFrame) -> DataFrame:
-    """Silver candles of the given files, bound through already derived layouts."""
+    """Silver candles of the given files with their ``file_id``, bound through already derived layouts."""
     cells = bind_cells(lines, layouts.join(file_ids, "file_id", "left_semi"))
-    return candles_from_cells(cells).select(*SILVER_CANDLE_COLUMNS)
+    return candles_from_cells(cells).select("file_id", *SILVER_CANDLE_COLUMNS)
 
 
 def build_candles(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
@@ -119,3 +119,19 @@ def build_candles(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
     cells = bind_cells(lines, layouts)
     accepted = broadcast_if_small(verdicts_from(cells, layouts).filter(F.col("reason").isNull()).select("file_id"))
     return candles_from_cells(cells.join(accepted, "file_id", "left_semi")).select(*SILVER_CANDLE_COLUMNS)
+
+
+def consensus_candles(candles: DataFrame) -> DataFrame:
+    """One candle per pair and time from those of all feeds.
+
+    Each price is the median over the feeds that have one of the feed's own
+    median, so neither repeated bars nor a feed that delivers often weighs more.
+    Medians are exact: Spark keeps counts of distinct values, which a bar
+    repeated any number of times does not enlarge.
+    """
+    at = ["pair", "timestamp"]
+    per_feed = (candles.filter(F.col("timestamp").isNotNull()).groupBy(*at, "feed")
+                .agg(*[F.median(price).alias(price) for price in PRICE_COLUMNS]))
+    merged = per_feed.groupBy(*at).agg(F.count("*").cast("long").alias("feeds"),
+                                       *[F.median(price).alias(price) for price in PRICE_COLUMNS])
+    return merged.withColumn("candle_volatility", F.col("high") - F.col("low"))

@@ -34,17 +34,22 @@ GOLD_VALUES = {
 }
 
 
+def release_candles(releases: DataFrame, candles: DataFrame) -> DataFrame:
+    """Releases, with all their columns, beside each candle of their hour and currency."""
+    releases = releases.withColumn("hour", hour_start(F.col("datetime_utc")))
+    legs = candle_legs(candles.filter(F.col("timestamp").isNotNull()))
+    return releases.join(legs, (releases.currency == legs.leg) & (releases.hour == legs.timestamp))
+
+
 def gold_features(calendar: DataFrame, candles: DataFrame) -> DataFrame:
     """Releases aligned with the candles of their hour, with the candle's move.
 
     Nothing is deduplicated: a release matching n candles gives n rows, and the
     label is not sign-flipped for quote currencies.
     """
-    releases = (market_moving(calendar)
-                .select("datetime_utc", "title", "country", "currency", "impact", "actual", "forecast",
-                        "surprise_factor", hour_start(F.col("datetime_utc")).alias("hour")))
-    legs = candle_legs(candles.filter(F.col("timestamp").isNotNull()))
-    joined = releases.join(legs, (releases.currency == legs.leg) & (releases.hour == legs.timestamp))
+    joined = release_candles(
+        market_moving(calendar).select("datetime_utc", "title", "country", "currency", "impact", "actual", "forecast",
+                                       "surprise_factor"), candles)
     return joined.select(*[F.expr(GOLD_VALUES[name]).alias(name) for name in GOLD_COLUMNS])
 
 

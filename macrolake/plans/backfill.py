@@ -31,7 +31,7 @@ WRITE_REPORT_SCHEMA = "table_name STRING, partition STRING, rows BIGINT"
 MIN_PRICE_FILE_BYTES = 5000
 
 
-def _broadcast_bounded(frozen: DataFrame) -> DataFrame:
+def broadcast_bounded(frozen: DataFrame) -> DataFrame:
     """A pinned lookup table, broadcast only when its row count is bounded."""
     return F.broadcast(frozen) if frozen.count() <= BROADCAST_MAX_ROWS else frozen
 
@@ -53,7 +53,7 @@ def land_calendar_pages(spark: SparkSession, pages: DataFrame, lake: Lake, which
     if months is not None:
         chosen_ids = chosen_ids.join(months.select(*MONTH_KEYS), MONTH_KEYS, "left_semi")
     new = freeze(chosen_ids.join(calendar_manifest(spark, lake).select(*MONTH_KEYS), MONTH_KEYS, "left_anti"))
-    bodies = pages.select("page_id", *MONTH_KEYS, "body").join(_broadcast_bounded(new.select("page_id")),
+    bodies = pages.select("page_id", *MONTH_KEYS, "body").join(broadcast_bounded(new.select("page_id")),
                                                                "page_id", "left_semi")
     write_bronze_documents(bodies, lake.bronze_calendar)
     append_rows(spark, new.select(*MONTH_KEYS, "page_id", "fetched_at"), lake.calendar_manifest)
@@ -96,7 +96,7 @@ def load_calendar(spark: SparkSession, lake: Lake, years: list[str] | None = Non
     targets = freeze(pending_targets(spark, lake, "forex_calendar", landed))
     if targets.isEmpty():
         return empty_write_report(spark)
-    docs = landed_documents(spark, lake, years).join(_broadcast_bounded(targets.select("page_id")), "page_id", "left_semi")
+    docs = landed_documents(spark, lake, years).join(broadcast_bounded(targets.select("page_id")), "page_id", "left_semi")
     # Each page is decoded once, for its releases and its rejection.
     return _write_calendar(spark, lake, freeze(page_event_rows(decode_pages(docs))), targets)
 
@@ -118,7 +118,7 @@ def refresh_calendar_months(spark: SparkSession, pages: DataFrame, lake: Lake) -
                                      same_origin=True))
     if targets.isEmpty():
         return empty_write_report(spark)
-    chosen = pages.select("page_id", *MONTH_KEYS, "body").join(_broadcast_bounded(targets.select("page_id")),
+    chosen = pages.select("page_id", *MONTH_KEYS, "body").join(broadcast_bounded(targets.select("page_id")),
                                                                "page_id", "left_semi")
     write_bronze_documents(chosen, lake.bronze_calendar)
     kept = calendar_manifest(spark, lake).join(targets, MONTH_KEYS, "left_anti")
@@ -152,11 +152,11 @@ def load_candles(spark: SparkSession, lines: DataFrame, lake: Lake, timeframe: s
     if targets.isEmpty():
         return empty_write_report(spark)
     lines = lines.filter(F.col("timeframe") == timeframe)
-    layouts = _broadcast_bounded(freeze(header_layouts(lines, targets.drop("origin"))))
+    layouts = broadcast_bounded(freeze(header_layouts(lines, targets.drop("origin"))))
     verdicts = freeze(verdicts_from(bind_cells(lines, layouts), layouts))
     append_rows(spark, verdicts.filter(F.col("reason").isNotNull()), lake.quarantine("candle_files"))
     rows = candles_of_files(lines, layouts, verdicts.filter(F.col("reason").isNull()).select("file_id"))
-    written = write_silver(spark, lake, table, rows, targets)
+    written = write_silver(spark, lake, table, rows.select(*SILVER_CANDLE_COLUMNS), targets)
     return written.select(F.lit(table).alias("table_name"), "partition", "rows")
 
 
@@ -183,7 +183,7 @@ def land_price_downloads(spark: SparkSession, downloads: DataFrame, lake: Lake,
     if unwanted is not None:
         new_parts = new_parts.join(unwanted, keys, "left_anti")
     new_parts = freeze(new_parts)
-    (bars.join(_broadcast_bounded(new_parts), keys, "left_semi")
+    (bars.join(broadcast_bounded(new_parts), keys, "left_semi")
      .select(*BRONZE_PRICE_COLUMNS, *keys)
      .repartition(*keys)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
@@ -211,7 +211,7 @@ def load_downloaded_candles(spark: SparkSession, lines: DataFrame, downloads: Da
                                      same_origin=True))
     if targets.isEmpty():
         return from_files
-    bars = (bronze_price_bars(spark, lake).join(_broadcast_bounded(targets.select(*keys)), keys, "left_semi")
+    bars = (bronze_price_bars(spark, lake).join(broadcast_bounded(targets.select(*keys)), keys, "left_semi")
             .withColumn("candle_volatility", F.col("high") - F.col("low")).select(*SILVER_CANDLE_COLUMNS))
     written = write_silver(spark, lake, candle_table(), bars, targets)
     return from_files.unionByName(written.select(F.lit(candle_table()).alias("table_name"), "partition", "rows"))

@@ -252,8 +252,7 @@ def register_silver_tables(spark: SparkSession, lake: Lake, database: str = "for
         spark.sql(f"DROP TABLE IF EXISTS {database}.{table}")
         spark.sql(f"CREATE TABLE {database}.{table} ({columns}) USING parquet "
                   f"PARTITIONED BY ({parts}) LOCATION '{lake.silver(table)}'")
-    recover_partitions(spark, lake, database)
-    return visible_partitions(spark, database)
+    return recover_partitions(spark, lake, database).drop("added")
 
 
 def _catalog_partitions(spark: SparkSession, table: str, keys: list[str]) -> DataFrame:
@@ -266,23 +265,22 @@ def _catalog_partitions(spark: SparkSession, table: str, keys: list[str]) -> Dat
 def recover_partitions(spark: SparkSession, lake: Lake, database: str = "forex_lakehouse_db") -> DataFrame:
     """Make silver partitions written since the last registration visible in the catalog.
 
-    Only the difference between the folders and the catalog is added; tables
-    are neither dropped nor recreated and no data file is touched. Returns the
-    partitions added (table_name, partition); a second call adds none.
+    Only what the folders hold beyond the catalog is added; tables are neither
+    dropped nor recreated and no data file is touched. Returns every visible
+    partition with its rows and whether this call ``added`` it; a second call
+    adds none.
     """
     added = []
     for table in SILVER_DDL:
         keys, name = TABLE_PARTITIONS[table], f"{database}.{table}"
-        known = _catalog_partitions(spark, name, keys)
-        on_disk, missing = written_partitions(spark, lake.silver(table), keys), F.lit(True)
-        for key in keys:
-            missing = missing & F.col(f"d.{key}").eqNullSafe(F.col(f"k.{key}"))
-        new = freeze(on_disk.alias("d").join(known.alias("k"), missing, "left_anti"))
+        labels = lambda frame: frame.select(partition_label(keys).alias("partition"))
+        new = freeze(labels(written_partitions(spark, lake.silver(table), keys))
+                     .join(labels(_catalog_partitions(spark, name, keys)), "partition", "left_anti"))
         if not new.isEmpty():
             spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.catalog.refreshTable(name)
-        added.append(new.select(F.lit(table).alias("table_name"), partition_label(keys).alias("partition")))
-    return added[0].unionByName(added[1])
+        added.append(new.select(F.lit(table).alias("table_name"), "partition", F.lit(True).alias("added")))
+    return (visible_partitions(spark, database).join(added[0].unionByName(added[1]), ["table_name", "partition"], "left")
+            .select("table_name", "partition", "rows", F.coalesce("added", F.lit(False)).alias("added")))
 
 
 def _folder_exists(spark: SparkSession, location: str) -> bool:

@@ -20,7 +20,7 @@ from . import backfill
 from .backfill import MIN_PRICE_FILE_BYTES
 from .forecasting import train_and_forecast
 from .lake import (TABLE_PARTITIONS, Lake, partition_counts, partition_label, publish_gold_view,
-                   register_silver_tables)
+                   recover_partitions, register_silver_tables)
 
 def expected_months(start: date, end: date) -> Column:
     """Array of (year, month) text pairs: from January of the start year while the 1st <= end."""
@@ -135,8 +135,7 @@ def invalidate_and_rebuild(spark: SparkSession, pages: DataFrame, lines: DataFra
     if candle_partitions:
         backfill.load_candles(spark, lines, lake, partitions=px_named)
     if database and spark.catalog.tableExists(f"{database}.forex_calendar"):
-        spark.sql(f"ALTER TABLE {database}.forex_calendar RECOVER PARTITIONS")
-        spark.sql(f"ALTER TABLE {database}.price_action RECOVER PARTITIONS")
+        recover_partitions(spark, lake, database)
     out = []
     for table, named in (("forex_calendar", cal_named), ("price_action", px_named)):
         keys = TABLE_PARTITIONS[table]
