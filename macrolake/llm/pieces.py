@@ -21,8 +21,10 @@ from macrolake.llm.batches import list_array, text_slices, with_columns
 MARK = "▁"
 CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 
-# Distinct chunks in a task's table before it is started afresh.
-TABLE_CHUNKS = 400_000
+# Distinct chunks in a task's table before it is started afresh, and text handled at once:
+# a task then needs some 150 MB less than with twice the chunks and 2 MB of text.
+TABLE_CHUNKS = 200_000
+SLICE_BYTES = 1 << 18
 # Documents that a task decodes at once.
 SLICE_ROWS = 100
 
@@ -77,7 +79,7 @@ def encode(docs: DataFrame, model_file: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SentencePieceProcessor(model_file=model_file)
         table = ChunkTable(model)
-        for rows, texts in text_slices(batches):
+        for rows, texts in text_slices(batches, max_bytes=SLICE_BYTES):
             chunks = [CHUNK.findall(model.normalize(text)) for text in texts.to_pylist()]
             table.add({c for found in chunks for c in found})
             places = np.fromiter((table.rows[c] for found in chunks for c in found), np.int64)

@@ -37,7 +37,7 @@ KINDS = ("assign", "access", "hex", "tagged")
 TOKEN = re.compile(r"[^\W_]+|[^\s]")
 # Where a token stands next to another, as seen from the tagged one.
 PLACES = (-3, -2, -1, 1)
-REMEMBERED_TOKENS = 500_000
+REMEMBERED_TOKENS = 200_000
 LEAST_USES = 3
 _SPANS = "array<struct<kind: string, start: long, stop: long>>"
 
