@@ -122,7 +122,8 @@ def resample(weighted: DataFrame, percent: int, min_words: int, seed: int) -> Da
     spark = weighted.sparkSession
     seeded = F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256)
     uniform = (F.conv(F.substring(seeded, 1, 8), 16, 10).cast("long") + 0.5) / 4294967296.0
-    scored = weighted.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform))))
+    # Written first: a distributed sort reads its input twice, to find its ranges and to sort.
+    scored = saved(weighted.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))))
     drawable = F.col("n_words") >= min_words
     ordered = saved(scored.orderBy(drawable.desc(), F.col("score").desc(), "doc_id"))
 
