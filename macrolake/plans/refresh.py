@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from ..operators.monthly import monthly_features
 from ..sources import tables
 from ..sources.calendar_pages import MONTH_KEYS, landable
-from ..sources.price_files import current_files, file_inventory
+from ..sources.price_files import file_inventory
 from . import backfill
 from .backfill import MIN_PRICE_FILE_BYTES
 from .forecasting import train_and_forecast
@@ -89,13 +89,13 @@ def daily_refresh(spark: SparkSession, tables_dir: str, lake: Lake, start: date,
     """
     pages = tables.calendar_pages(spark, tables_dir)
     lines = tables.price_lines(spark, tables_dir)
-    backfill.land_price_downloads(spark, tables.quote_downloads(spark, tables_dir), lake)
+    years = [str(y) for y in range(start.year, end.year + 1)]
+    downloads = tables.quote_downloads(spark, tables_dir)
+    backfill.land_price_downloads(spark, downloads.filter(F.col("year").isin(years)), lake)
     months = _in_range_months(pages.select(*MONTH_KEYS).distinct(), start, end)
     backfill.land_calendar_pages(spark, pages, lake, months=months)
-    backfill.load_calendar(spark, lake, years=[str(y) for y in range(start.year, end.year + 1)])
-    years = [str(y) for y in range(start.year, end.year + 1)]
-    candle_parts = current_files(lines.filter(F.col("year").isin(years))).select("feed", "pair", "year")
-    backfill.load_candles(spark, lines, lake, partitions=candle_parts)
+    backfill.load_calendar(spark, lake, months=months)
+    backfill.load_candles(spark, lines.filter(F.col("year").isin(years)), lake)
     register_silver_tables(spark, lake, database)
     gold = publish_gold_view(spark, database)
     monthly = monthly_features(gold)
