@@ -97,6 +97,22 @@ def strip_trailing_commas(text: Column) -> Column:
     return F.regexp_replace(text, _STRING_OR_TRAILING_COMMA, "$1$2")
 
 
+# A JSON string, or a JSON number that is a whole value outside strings.
+_STRING_OR_NUMBER = (r'("(?:[^"\\]++|\\.)*+")|'
+                     r"(?<![\w$.+-])(-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)(?![\w$.+-]|\s*+:)")
+# A character that JSON text cannot hold.
+_MARK = "\x01"
+
+
+def quote_numbers(text: Column) -> Column:
+    """Turn JSON numbers into strings, so that decoding keeps their spelling (1.50, 1e3)."""
+    # Every match ends in a mark and holds one between its two groups. A string is followed by
+    # both, which go; those around a number become its quotes.
+    marked = F.regexp_replace(text, _STRING_OR_NUMBER, f"$1{_MARK}$2{_MARK}")
+    quoted = F.replace(F.replace(marked, F.lit(_MARK * 2), F.lit("")), F.lit(_MARK), F.lit('"'))
+    return F.when(text.contains(_MARK), text).otherwise(quoted)
+
+
 # ASCII white space, trimmed from cells and lines with plain trim.
 WHITESPACE = " \t\n\r\f\u000b"
 

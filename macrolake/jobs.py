@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from . import session
 from .operators import approx, audits, calendar as cal, candles as cnd, gold as gld, history, model as mdl
-from .operators import monthly as mon, reports, surprises
+from .operators import monthly as mon, reports, strength, surprises
 from .plans import backfill, forecasting, refresh, versions
 from .plans.lake import Lake, register_silver_tables as register_tables, publish_gold_view
 from .schemas import CALENDAR_COLUMNS
@@ -96,7 +96,7 @@ def parse_calendar_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def flatten_calendar_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cal.flatten_events(cal.decode_pages(landed_pages(spark, tables_dir)))
+    return cal.flatten_events(cal.decode_pages(landed_pages(spark, tables_dir), number_text=True))
 
 
 def resolve_event_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,6 +373,40 @@ def surprise_zscore_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surprises.surprise_zscore_features(calendar, candles, mon.monthly_features(gld.gold_features(calendar, candles)))
 
 
+def recover_unit_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gold rows of the releases that gold lacks because their values carry a unit letter."""
+    return gld.gold_features(cal.unit_releases(landed_pages(spark, tables_dir)), silver_candles(spark, tables_dir))
+
+
+def merge_calendar_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per release, merged from all its listings."""
+    return cal.merge_releases(landed_pages(spark, tables_dir))
+
+
+def complete_hourly_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly candles, with missing hours built from bars of 15 or else 5 minutes."""
+    return cnd.complete_hours(silver_candles(spark, tables_dir),
+                              {"m15": (silver_candles(spark, tables_dir, "m15"), 15),
+                               "m5": (silver_candles(spark, tables_dir, "m5"), 5)})
+
+
+def economic_surprise_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily index per currency of how far its recent releases beat or missed forecasts."""
+    return surprises.surprise_index(cal.market_moving(silver_calendar(spark, tables_dir)))
+
+
+def currency_strength(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's move of every currency, from the moves of all pairs."""
+    return strength.currency_strength(silver_candles(spark, tables_dir))
+
+
+def forecast_outcome_tracking(spark: SparkSession, tables_dir: str, require_consecutive: bool = False) -> DataFrame:
+    """Published and archived forecasts with the trends that came true and each run year's hit rate."""
+    monthly = mon.monthly_features(gold_rows(spark, tables_dir), require_consecutive=require_consecutive)
+    forecasts = tables.published_forecasts(spark, tables_dir).unionByName(tables.forecast_archive(spark, tables_dir))
+    return mon.forecast_outcomes(forecasts, monthly)
+
+
 # ------------------------------------------------------------------ approximate summaries
 
 def approx_volatility_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -105,7 +105,7 @@ def calendar_revision_changes(pages: DataFrame) -> DataFrame:
     Fetches are decoded (strict, then repaired); the earliest and latest
     decodable fetch of each month are compared by event id.
     """
-    decoded = decode_pages(landable(pages)).filter(F.col("method") != "failed")
+    decoded = decode_pages(landable(pages), number_text=True).filter(F.col("method") != "failed")
     ends = (decoded.groupBy(*MONTH_KEYS)
             .agg(F.count(F.lit(1)).alias("fetches"),
                  F.min(F.struct("fetched_at", "page_id")).alias("first"),

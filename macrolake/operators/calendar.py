@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import currency_of, is_market_moving_impact
 from ..functions.numbers import parse_macro_number
-from ..functions.text import repair_js, strip_html, strip_trailing_commas
+from ..functions.text import quote_numbers, repair_js, strip_html, strip_trailing_commas
 from ..functions.times import eastern_to_utc, eastern_wall_time
 from ..session import computed_once, spread_small_input
 
@@ -46,10 +46,15 @@ def _whole_document(text: Column, parse: Callable[[Column], Column]) -> Column:
     return F.when(F.try_variant_get(pair, "$[1]", "string") == digest, F.try_variant_get(pair, "$[0]", "variant"))
 
 
-def decode_pages(pages: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``method`` ('json', 'repaired', 'failed'), ``repaired`` text and ``doc`` (VARIANT)."""
-    strict = _whole_document(F.col(body), F.try_parse_json)
-    out = spread_small_input(pages).withColumn("_strict", strict)
+def decode_pages(pages: DataFrame, body: str = "body", number_text: bool = False) -> DataFrame:
+    """Add ``method`` ('json', 'repaired', 'failed'), ``repaired`` text and ``doc`` (VARIANT).
+
+    With ``number_text`` the document holds numbers as strings, spelled as in the page.
+    """
+    pages = spread_small_input(pages)
+    if number_text:
+        pages = pages.withColumn(body, quote_numbers(F.col(body)))
+    out = pages.withColumn("_strict", _whole_document(F.col(body), F.try_parse_json))
     repaired = F.when(F.col("_strict").isNull(), repair_js(F.col(body)))
     out = out.withColumn("repaired", repaired)
     lenient = _whole_document(strip_trailing_commas(F.col("repaired")), lambda text: F.from_json(text, "variant", _LENIENT))
@@ -153,10 +158,10 @@ def cleaned_fields(resolved: DataFrame) -> DataFrame:
         *[strip_html(F.col(f"{k}_t"), F.col(f"{k}_s")).alias(f"{k}_text") for k in ("actual", "forecast", "previous")])
 
 
-def typed_fields(cleaned: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Step 4: numbers, local wall time and currency."""
+def typed_fields(cleaned: DataFrame, mapping: dict[str, str] | None = None, units: bool = False) -> DataFrame:
+    """Step 4: numbers, with unit letters only when asked, local wall time and currency."""
     return cleaned.select(
-        "*", *[parse_macro_number(F.col(f"{k}_text")).alias(k) for k in ("actual", "forecast", "previous")],
+        "*", *[parse_macro_number(F.col(f"{k}_text"), units).alias(k) for k in ("actual", "forecast", "previous")],
         eastern_wall_time(F.col("date_t"), F.col("timeLabel_t")).alias("local_time"),
         currency_of(F.col("country"), mapping).alias("currency"))
 
@@ -181,18 +186,18 @@ def parse_event_times(events: DataFrame) -> DataFrame:
             .withColumn("datetime_utc", eastern_to_utc(F.col("local_time"))))
 
 
-def release_rows(events: DataFrame, mapping: dict[str, str] | None = None) -> DataFrame:
-    """Silver calendar columns for every event, dated or not (datetime_utc may be NULL).
+def release_rows(events: DataFrame, mapping: dict[str, str] | None = None, units: bool = False) -> DataFrame:
+    """Silver calendar columns for every event, dated or not (datetime_utc may be NULL), and ``actual_text``.
 
     Built in steps whose expressions refer to the previous step's columns,
     which keeps each expression small to optimize and compile.
     """
-    typed = typed_fields(cleaned_fields(resolved_fields(event_fields(events))), mapping)
+    typed = typed_fields(cleaned_fields(resolved_fields(event_fields(events))), mapping, units)
     return computed_once(
         typed, "page_id", "source", "year", "month", "day_index", "event_index", "title", "country", "currency",
         "impact", "actual", "forecast", "previous",
         (F.col("actual") - F.col("forecast")).alias("surprise_factor"),
-        eastern_to_utc(F.col("local_time")).alias("datetime_utc"))
+        eastern_to_utc(F.col("local_time")).alias("datetime_utc"), "actual_text")
 
 
 SILVER_CALENDAR_COLUMNS = ["source", "year", "month", "title", "country", "currency", "impact",
@@ -206,6 +211,35 @@ def build_calendar(landed: DataFrame, mapping: dict[str, str] | None = None,
     return rows.filter(F.col("datetime_utc").isNotNull()).select(*SILVER_CALENDAR_COLUMNS)
 
 
+def unit_releases(landed: DataFrame) -> DataFrame:
+    """Silver releases whose actual is a number only when its unit letter is read, such as '216K'."""
+    rows = release_rows(explode_events(decode_pages(landed)), units=True)
+    return rows.filter(F.col("datetime_utc").isNotNull() & F.col("actual").isNotNull()
+                       & parse_macro_number(F.col("actual_text")).isNull()).select(*SILVER_CALENDAR_COLUMNS)
+
+
+def merge_releases(landed: DataFrame) -> DataFrame:
+    """One row per release from all its listings by several sources or overlapping months.
+
+    Listings with the same time and country, and the same title but for case
+    and spacing, are one release. Each value is the last known one, by the time
+    the page was fetched; ``listings`` counts the rows merged. Partial
+    aggregates keep only the last values, however often a release is listed.
+    """
+    rows = (release_rows(explode_events(decode_pages(landed))).filter(F.col("datetime_utc").isNotNull())
+            .join(landed.select("page_id", "fetched_at"), "page_id"))
+    order = F.struct("fetched_at", "page_id", "day_index", "event_index")
+    last = lambda name: F.max_by(name, order).alias(name)
+    known = lambda name, given: F.max_by(name, F.when(given, order)).alias(name)
+    same_title = F.trim(F.regexp_replace(F.lower("title"), r"(?U)\s+", " "))
+    merged = (rows.groupBy("country", "datetime_utc", same_title.alias("same_title"))
+              .agg(last("title"), last("currency"), known("impact", F.col("impact") != ""),
+                   *[known(name, F.col(name).isNotNull()) for name in ("actual", "forecast", "previous")],
+                   F.count("*").alias("listings")))
+    return merged.select("country", "title", "datetime_utc", "currency", "impact", "actual", "forecast", "previous",
+                         (F.col("actual") - F.col("forecast")).alias("surprise_factor"), "listings")
+
+
 def page_event_rows(decoded: DataFrame) -> DataFrame:
     """``release_rows`` of all pages with their decoding ``method``; a page without events is one row without any."""
     days = decoded.select(*PAGE_KEYS, "method", F.posexplode_outer(_days(F.col("doc"))).alias("day_index", "day"))

@@ -121,6 +121,37 @@ def build_candles(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
     return candles_from_cells(cells.join(accepted, "file_id", "left_semi")).select(*SILVER_CANDLE_COLUMNS)
 
 
+def complete_hours(hourly: DataFrame, finer: dict[str, tuple[DataFrame, int]]) -> DataFrame:
+    """Hourly candles, and candles built from finer bars for the hours that a feed's pair lacks.
+
+    ``finer`` maps a name to bars and their minutes, in order of preference. An
+    hour is built only from bars at all of its marks (four for 15 minutes);
+    ``origin`` names what a row comes from. Hourly rows stay as they are.
+    """
+    hour = ["feed", "pair", "hour"]
+    start = F.date_trunc("hour", "timestamp").cast("timestamp_ntz")
+    hourly = hourly.filter(F.col("timestamp").isNotNull())
+    taken, filled = hourly.select("feed", "pair", start.alias("hour")).distinct(), []
+    for origin, (bars, minutes) in finer.items():
+        seconds = F.unix_seconds(F.col("timestamp").cast("timestamp")) % 3600
+        on_mark = (seconds % (minutes * 60) == 0) & (F.date_trunc("second", "timestamp").cast("timestamp_ntz") == F.col("timestamp"))
+        mark = F.expr("shiftleft(1, mark)")
+        at = lambda price: F.when(F.col(price).isNotNull(), F.struct("timestamp", price))
+        built = (bars.filter(on_mark).withColumns({"hour": start, "mark": (seconds / (minutes * 60)).cast("int")})
+                 .groupBy(*hour).agg(F.bit_or(mark).alias("marks"), F.min(at("open"))["open"].alias("open"),
+                                     F.max("high").alias("high"), F.min("low").alias("low"),
+                                     F.max(at("close"))["close"].alias("close"))
+                 .filter(F.col("marks") == 2 ** (60 // minutes) - 1).join(taken, hour, "left_anti"))
+        filled.append(built.select(
+            "feed", "pair", F.date_format("hour", "yyyy").alias("year"), F.col("hour").alias("timestamp"), *PRICE_COLUMNS,
+            (F.col("high") - F.col("low")).alias("candle_volatility"), F.lit(origin).alias("origin")))
+        taken = taken.union(built.select(*hour))
+    rows = hourly.select(*SILVER_CANDLE_COLUMNS, F.lit("h1").alias("origin"))
+    for more in filled:
+        rows = rows.unionByName(more)
+    return rows
+
+
 def consensus_candles(candles: DataFrame) -> DataFrame:
     """One candle per pair and time from those of all feeds.
 

@@ -54,18 +54,23 @@ def gold_features(calendar: DataFrame, candles: DataFrame) -> DataFrame:
 
 
 # The same alignment over the registered silver tables, published as
-# gold_ml_features. {db} names the database.
+# gold_ml_features. {db} names the database. Candles outside release hours are
+# left out before the join that shuffles them. The hours are broadcast: a year
+# has 8,784 at most, so their number is bounded by the time covered.
 GOLD_VIEW_SQL = """
 CREATE OR REPLACE VIEW {db}.gold_ml_features AS
-WITH legs AS (
-  SELECT explode(array_distinct(array(left(pair, 3), substring(pair, 4, 3)))) AS leg,
-         timestamp AS hour, pair, open, high, low, close
-  FROM {db}.price_action
-), releases AS (
+WITH releases AS (
   SELECT datetime_utc, title, country, currency, impact, actual, forecast, surprise_factor,
          make_timestamp_ntz(year(datetime_utc), month(datetime_utc), day(datetime_utc), hour(datetime_utc), 0, 0) AS hour
   FROM {db}.forex_calendar
   WHERE actual IS NOT NULL AND lower(impact) RLIKE 'high|medium'
+), hours AS (
+  SELECT DISTINCT hour AS release_hour FROM releases
+), legs AS (
+  SELECT /*+ BROADCAST(hours) */
+         explode(array_distinct(array(left(pair, 3), substring(pair, 4, 3)))) AS leg,
+         timestamp AS hour, pair, open, high, low, close
+  FROM {db}.price_action LEFT SEMI JOIN hours ON timestamp = release_hour
 )
 SELECT """ + ", ".join(f"{GOLD_VALUES[name]} AS {name}" for name in GOLD_COLUMNS) + """
 FROM releases JOIN legs ON leg = currency AND legs.hour = releases.hour

@@ -25,7 +25,7 @@ def calendar_event_history(pages: DataFrame) -> DataFrame:
     those of one event.
     """
     ev = F.col("ev")
-    listed = explode_events(decode_pages(landable(pages))).select(
+    listed = explode_events(decode_pages(landable(pages), number_text=True)).select(
         "page_id", "day_index", "event_index", field_text(ev, "id").alias("event_id"),
         *[field_text(ev, key).alias(name) for key, name in EVENT_FIELDS])
     # One row for each event id of a page; the row without an id still proves that the page lists something.

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import impact_code
 from ..functions.times import year_month
-from ..schemas import MONTHLY_COLUMNS
+from ..schemas import FORECAST_COLUMNS, MONTHLY_COLUMNS
 
 
 def monthly_rollup(gold: DataFrame, impact_mode: str = "exact") -> DataFrame:
@@ -47,14 +47,39 @@ def monthly_rollup(gold: DataFrame, impact_mode: str = "exact") -> DataFrame:
             .withColumn("this_month_trend", F.col("last_close") - F.col("first_open")))
 
 
-def with_next_month_target(monthly: DataFrame) -> DataFrame:
-    """target_next_month_trend: the pair's next observed month's trend, NULL for its last month."""
+def with_next_month_target(monthly: DataFrame, require_consecutive: bool = False) -> DataFrame:
+    """target_next_month_trend: the pair's next observed month's trend, NULL for its last month.
+
+    With ``require_consecutive`` it is also NULL where the next observed month
+    is not the calendar month right after.
+    """
     w = Window.partitionBy("pair").orderBy("year_month")
-    return monthly.withColumn("target_next_month_trend", F.lead("this_month_trend").over(w))
+    target = F.lead("this_month_trend").over(w)
+    if require_consecutive:
+        following = F.date_format(F.add_months(F.to_date("year_month", "yyyy-MM"), 1), "yyyy-MM")
+        target = F.when(F.lead("year_month").over(w) == following, target)
+    return monthly.withColumn("target_next_month_trend", target)
+
 
+def monthly_features(gold: DataFrame, impact_mode: str = "exact", require_consecutive: bool = False) -> DataFrame:
+    return with_next_month_target(monthly_rollup(gold, impact_mode), require_consecutive).select(*MONTHLY_COLUMNS)
 
-def monthly_features(gold: DataFrame, impact_mode: str = "exact") -> DataFrame:
-    return with_next_month_target(monthly_rollup(gold, impact_mode)).select(*MONTHLY_COLUMNS)
+
+def forecast_outcomes(forecasts: DataFrame, monthly: DataFrame) -> DataFrame:
+    """Each distinct forecast with the trend that came true, and the hit rate of its run year.
+
+    A forecast is open, with NULL outcome, until ``monthly`` has its target. A
+    hit says rightly whether the trend is above zero.
+    """
+    known = monthly.select("pair", F.col("year_month").alias("current_month"),
+                           F.col("target_next_month_trend").alias("realised_trend"))
+    hit = (F.col("predicted_next_month_trend") > 0) == (F.col("realised_trend") > 0)
+    tracked = (forecasts.select(*FORECAST_COLUMNS).distinct().join(known, ["pair", "current_month"], "left")
+               .withColumn("hit", hit))
+    years = tracked.groupBy("year").agg(F.count("hit").alias("year_settled"), F.avg(F.col("hit").cast("int")).alias("year_hit_rate"))
+    return tracked.join(years, "year").select(
+        "year", "pair", "current_month", "forecast_generated_at", "predicted_next_month_trend", "realised_trend", "hit",
+        "year_settled", "year_hit_rate")
 
 
 def train_live_split(monthly: DataFrame) -> DataFrame:

@@ -60,3 +60,23 @@ def surprise_zscore_features(calendar: DataFrame, candles: DataFrame, monthly: D
                  .agg(F.sum("score").alias("total"), F.avg("score").alias("avg_surprise_z")))
     return (monthly.select("pair", "year_month").join(per_month, ["pair", "year_month"], "left")
             .select("pair", "year_month", F.coalesce("total", F.lit(0.0)).alias("total_surprise_z"), "avg_surprise_z"))
+
+
+def surprise_index(releases: DataFrame, window_days: int = 90, half_life_days: int = 30) -> DataFrame:
+    """Daily sum of each currency's release scores of the last ``window_days``, halved every ``half_life_days``.
+
+    Every currency has a row for each day from its first scored release to the
+    last day with one of any currency. Releases are summed up per day before
+    they are spread over the days that they count for.
+    """
+    scored = scored_surprises(releases).filter(F.col("score").isNotNull() & (F.col("currency") != "Unknown"))
+    days = (scored.groupBy("currency", F.to_date("datetime_utc").alias("released"))
+            .agg(F.count("*").alias("n"), F.sum("score").alias("total")))
+    last = days.agg(F.max("released")).scalar()
+    calendar = (days.groupBy("currency").agg(F.min("released").alias("first"))
+                .select("currency", F.explode(F.sequence("first", last)).alias("day")))
+    faded = (days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(window_days - 1))))
+             .groupBy("currency", F.date_add("released", F.col("age")).alias("day"))
+             .agg(F.sum("n").alias("n"), F.sum(F.col("total") * F.pow(F.lit(0.5), F.col("age") / half_life_days)).alias("total")))
+    return calendar.join(faded, ["currency", "day"], "left").select(
+        "currency", "day", F.coalesce("n", F.lit(0)).alias("releases"), F.coalesce("total", F.lit(0.0)).alias("surprise_index"))

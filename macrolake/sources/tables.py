@@ -4,13 +4,14 @@
 ``price_lines``     one row per line of a landed bronze price CSV file.
 ``quote_downloads`` hourly bars as returned by the price download service.
 ``published_forecasts`` the forecast registry written by earlier runs.
+``forecast_archive`` forecasts of past runs kept beside the registry.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_TABLES = ("calendar_pages", "price_lines", "quote_downloads", "published_forecasts")
+INPUT_TABLES = ("calendar_pages", "price_lines", "quote_downloads", "published_forecasts", "forecast_archive")
 
 
 def table_path(folder: str, name: str) -> str:
@@ -36,3 +37,7 @@ def quote_downloads(spark: SparkSession, folder: str) -> DataFrame:
 
 def published_forecasts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "published_forecasts")
+
+
+def forecast_archive(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "forecast_archive")
