@@ -4,8 +4,9 @@ Every vector starts with neighbours from random projections. In each round
 the neighbours of a vector are compared with each other, because neighbours of
 a neighbour tend to be neighbours too. Lists that are full of near-duplicates
 are then enlarged: the links that other starts found join them, and all that are
-connected are compared. The recall is measured against exact searches; where it
-stays too low, all vectors of a label are compared.
+connected are compared. The recall is measured against exact searches, or where
+near-duplicates are too rare for that, against links that new random projections
+find; where it stays too low, all vectors of a label are compared.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +25,15 @@ from macrolake.llm.graph import connected_components, links_within, saved
 
 NEIGHBOURS = 12
 MAX_ROUNDS = 5
-# Random directions that give the first neighbours of one start.
-DIRECTIONS = 3
+# Orders of the vectors that give the first neighbours of one start, and the random
+# directions whose signs make up one order.
+ORDERS = 6
+DIRECTIONS = 62
 # Refining stops once fewer than this share of all neighbours changed in a round.
 SETTLED = 0.05
-# The audit searches exactly for the partners of so many vectors: of more where fewer than
+# The audit searches exactly for the partners of so many vectors. It counts where at least
 # SEPARATE of them have partners outside large groups.
-AUDITED = (2_000, 20_000)
+AUDITED = 2_000
 SEPARATE = 200
 LEAST_RECALL = 0.99
 MAX_STARTS = 6
@@ -69,13 +73,21 @@ def unit_vectors(embeddings: DataFrame) -> DataFrame:
 
 
 def _seeds(units: DataFrame, start: int) -> DataFrame:
-    """First neighbours: vectors of one label that lie side by side along a random direction."""
+    """First neighbours: vectors of one label that lie on the same side of many random planes.
+
+    Sorted by the signs of their projections, vectors stand beside those that share
+    the most leading signs, however many vectors there are.
+    """
 
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            places = [np.frombuffer(v, np.float64) for v in batch.column("vector").to_pylist()]
-            places = [float(np.random.default_rng((start, len(v))).normal(size=len(v)) @ v) for v in places]
-            yield with_columns(batch, ["label", "id", "vector"], place=pa.array(places, pa.float64()))
+            sizes, places = pc.binary_length(batch.column("vector")).to_numpy(), np.zeros(len(batch), np.int64)
+            for size in np.unique(sizes):
+                own = np.flatnonzero(sizes == size)
+                planes = np.random.default_rng((start, size)).normal(size=(size // 8, DIRECTIONS))
+                signs = _vectors(batch.column("vector").take(pa.array(own))) @ planes > 0
+                places[own] = signs @ (1 << np.arange(DIRECTIONS))
+            yield with_columns(batch, ["label", "id", "vector"], place=pa.array(places))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +99,7 @@ def _seeds(units: DataFrame, start: int) -> DataFrame:
                     vectors = _vectors(batch.column("vector").take(pa.array(own)))
                     yield _nearest(ids[own], vectors, np.full(len(own), -2.0))
 
-    return (units.mapInArrow(project, f"{_UNIT}, place double").repartitionByRange("label", "place", "id")
+    return (units.mapInArrow(project, f"{_UNIT}, place long").repartitionByRange("label", "place", "id")
             .sortWithinPartitions("label", "place", "id").mapInArrow(run, "a long, b long, cosine double"))
 
 
@@ -174,13 +186,21 @@ def _partners(units: DataFrame, threshold: float, size: int) -> DataFrame:
 
 
 def audit_sample(units: DataFrame, threshold: float) -> DataFrame | None:
-    """Exact partners of enough vectors to measure a recall by; None where partners are too rare for that."""
-    total = units.count()
-    for size in AUDITED:
-        true = _partners(units, threshold, size)
-        if size >= total or true.where(F.col("partners") <= NEIGHBOURS).count() >= SEPARATE:
-            return true
-    return None
+    """Exact partners of some vectors to measure a recall by; None where partners are too rare for that."""
+    true = _partners(units, threshold, AUDITED)
+    enough = true.where(F.col("partners") <= NEIGHBOURS).count() >= SEPARATE or units.count() <= AUDITED
+    return true if enough else None
+
+
+def known_share(fresh: DataFrame, known: DataFrame) -> float:
+    """The share of vectors with a link in ``fresh`` that have one in ``known``; 1 where there are none.
+
+    Links found along new random directions are a sample of all links that does
+    not depend on those known before.
+    """
+    ends = lambda links: links.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    share = ends(fresh).join(ends(known).withColumn("met", F.lit(1)), "id", "left").agg(F.avg(F.coalesce("met", F.lit(0)))).first()[0]
+    return 1.0 if share is None else share
 
 
 def recall(true: DataFrame, links: DataFrame) -> float:
@@ -201,9 +221,9 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame
     ``component_id`` (the smallest id that links lead to, its own included),
     one row for each row of ``embeddings``. Vectors that are null, zero or
     hold null or non-finite components, and those without a label, link with
-    nothing. New starts are added until the audited recall is LEAST_RECALL.
-    If MAX_STARTS do not reach it, or it cannot be measured, all vectors of a
-    label are compared, which takes time by the square of their number.
+    nothing. New starts are added until the measured recall is LEAST_RECALL.
+    If MAX_STARTS do not reach it, all vectors of a label are compared, which
+    takes time by the square of their number.
     """
     marks = saved(unit_vectors(embeddings))
     copies = marks.groupBy("label", "vector").agg(F.min("id").alias("id"), F.count("*").alias("copies"))
@@ -212,16 +232,25 @@ def near_duplicates(embeddings: DataFrame, threshold: float = 0.98) -> DataFrame
     count = lambda links: links.groupBy(F.col("a").alias("id")).agg(F.sum("n").alias("n"))
     true = audit_sample(units, threshold)
     graph = near = None
-    for start in range(MAX_STARTS if true is not None else 0):
-        seeds = saved(reduce(DataFrame.union, [_seeds(units, start * DIRECTIONS + k) for k in range(DIRECTIONS)]))
-        graph = neighbour_graph(units, seeds, graph)
-        # Among many near-duplicates short lists fall into parts; links along other directions join them.
-        linked = seeds.union(graph.select("a", "b", "cosine")).where(F.col("cosine") >= threshold - 1e-9).select("a", "b")
-        near = near.union(linked) if near else linked
+
+    def links_of(near: DataFrame) -> DataFrame:
         members = connected_components(near).withColumnRenamed("node", "id").join(units, "id")
-        links = saved(links_within(members.select("component", "id", "copies", "vector"), compare))
-        if recall(true, count(links)) >= LEAST_RECALL:
+        return saved(links_within(members.select("component", "id", "copies", "vector"), compare))
+
+    for start in range(MAX_STARTS):
+        seeds = saved(reduce(DataFrame.union, [_seeds(units, start * ORDERS + k) for k in range(ORDERS)]))
+        linked = lambda edges: edges.where(F.col("cosine") >= threshold - 1e-9).select("a", "b")
+        if true is None and near and known_share(linked(seeds), near) >= LEAST_RECALL:
+            links = links_of(near.union(linked(seeds)))
             break
+        graph = neighbour_graph(units, seeds, graph)
+        # Among many near-duplicates short lists fall into parts; links along other directions join them.
+        found = linked(seeds).union(linked(graph))
+        near = saved(near.union(found) if near else found)
+        if true is not None:
+            links = links_of(near)
+            if recall(true, count(links)) >= LEAST_RECALL:
+                break
     else:
         links = saved(links_within(units.withColumnRenamed("label", "component"), compare, LABEL_ROWS))
     classes = connected_components(links.select("a", "b")).withColumnRenamed("node", "id")

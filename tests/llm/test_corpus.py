@@ -114,6 +114,23 @@ def test_separate_pairs_beside_a_large_group_are_found(spark, monkeypatch):
     assert [i for i, n in enumerate(expected) if got[i] != n] == []
 
 
+def test_rare_pairs_are_found_without_comparing_all(spark, monkeypatch):
+    within = near_vectors.links_within
+
+    def some_only(members, compare, *rows):
+        assert not rows, "all vectors of a label were compared"
+        return within(members, compare)
+
+    monkeypatch.setattr(near_vectors, "links_within", some_only)
+    rng = np.random.default_rng(8)
+    alone = rng.normal(size=(12_000, 64))
+    vectors = np.concatenate([alone, alone[:100] + rng.normal(size=(100, 64)) * 0.15])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {row["vec_id"] for row in near_vectors.near_duplicates(table).collect() if row["n_links"] == 1}
+    expected = {*range(100), *range(12_000, 12_100)}
+    assert got <= expected and len(got) >= 0.98 * len(expected)
+
+
 def test_totals_of_a_corpus_pass_32_bits(spark):
     docs = spark.createDataFrame([(i, "a") for i in range(4)], "id long, text string")
     keys_of = lambda ids, texts: (np.array([5], np.uint64), np.array([3_000_000_000]), np.zeros(0, np.int64))
