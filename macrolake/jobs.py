@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import session
-from .operators import approx, audits, calendar as cal, candles as cnd, gold as gld, history, model as mdl
+from .operators import approx, audits, calendar as cal, candles as cnd, explain, gold as gld, history, model as mdl
 from .operators import monthly as mon, reports, strength, surprises
 from .plans import backfill, forecasting, refresh, versions
 from .plans.lake import Lake, register_silver_tables as register_tables, publish_gold_view
@@ -197,7 +197,7 @@ def build_candles(spark: SparkSession, tables_dir: str, timeframe: str = "h1") -
     spark = _ready(spark)
     lake = _lake(spark, "build-candles")
     backfill.load_candles(spark, tables.price_lines(spark, tables_dir), lake, timeframe)
-    return backfill.silver_candles(spark, lake)
+    return backfill.silver_candles(spark, lake, timeframe)
 
 
 def load_downloaded_candles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -230,6 +230,11 @@ def feed_price_disagreement(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.feed_price_disagreement(silver_candles(spark, tables_dir))
 
 
+def feed_quality_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each feed's rejected files, repeated and off-hour bars and distance from the other feeds, by month."""
+    return audits.feed_quality_scorecard(tables.price_lines(_ready(spark), tables_dir))
+
+
 def monthly_volatility_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audits.monthly_volatility_summary(silver_candles(spark, tables_dir))
 
@@ -373,6 +378,11 @@ def surprise_zscore_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return surprises.surprise_zscore_features(calendar, candles, mon.monthly_features(gld.gold_features(calendar, candles)))
 
 
+def release_trade_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A buy or sell signal per release and pair from the pair's earlier reactions, and whether it was right."""
+    return surprises.trade_signals(silver_calendar(spark, tables_dir), silver_candles(spark, tables_dir))
+
+
 def recover_unit_releases(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Gold rows of the releases that gold lacks because their values carry a unit letter."""
     return gld.gold_features(cal.unit_releases(landed_pages(spark, tables_dir)), silver_candles(spark, tables_dir))
@@ -494,6 +504,16 @@ def walk_forward_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forecasting.walk_forward_backtest(monthly_rows(_ready(spark), tables_dir))
 
 
+def backtest_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean absolute error and directional accuracy of each year of the walk-forward backtest."""
+    return forecasting.backtest_report(walk_forward_backtest(spark, tables_dir))
+
+
+def explain_forecasts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each feature contributed to the forecast of every live month."""
+    return explain.explain_forecasts(monthly_rows(_ready(spark), tables_dir))
+
+
 def forecast_each_run_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The yearly launcher: train and forecast per year of the range not yet published."""
     spark = _ready(spark)

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 from ..functions.codes import is_market_moving_impact, pair_legs
 from ..functions.times import hour_start, year_month
 from ..sources.calendar_pages import MONTH_KEYS, landable
+from ..session import broadcast_if_small
+from ..sources.price_files import bind_cells, current_files
 from .calendar import decode_pages, explode_events, field_text, market_moving, page_counts, release_rows
+from .candles import candles_from_cells, current_layouts, verdicts_from
 
 CANDLE_PARTITION = ["feed", "pair", "year"]
 
@@ -165,3 +168,37 @@ def news_volatility_lift(calendar: DataFrame, candles: DataFrame) -> DataFrame:
                  F.count_if(~is_news).cast("long").alias("quiet_candles"),
                  news_mean.alias("news_volatility"), quiet_mean.alias("quiet_volatility"))
             .withColumn("lift", F.try_divide("news_volatility", "quiet_volatility")))
+
+
+def feed_quality_scorecard(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
+    """Per feed and month: rejected files, repeated bars, bars off the hour and distance from other feeds' closes.
+
+    Files count in the month they landed in, bars in their own. A feed's close
+    at a time is compared with the mean of the other feeds' closes, each feed
+    counting once. Bars are first summed up per feed, pair and time; a pair's
+    time then has one entry for each feed, so its list stays short.
+    """
+    counts = ["files", "rejected", "bars", "repeated_bars", "off_hour_bars", "compared_bars"]
+    lines, layouts = current_layouts(lines, timeframe)
+    cells = bind_cells(lines, layouts)
+    verdicts = broadcast_if_small(verdicts_from(cells, layouts).select("file_id", "reason"))
+    files = (current_files(lines, timeframe).join(verdicts, "file_id")
+             .groupBy("feed", year_month(F.col("landed_at")).alias("year_month"))
+             .agg(F.count("*").alias("files"), F.count("reason").alias("rejected")))
+
+    ts = F.col("timestamp")
+    candles = candles_from_cells(cells.join(verdicts.filter("reason IS NULL"), "file_id", "left_semi"))
+    times = (candles.filter(ts.isNotNull()).groupBy("pair", "timestamp", "feed")
+             .agg(F.count("*").alias("n"), F.avg("close").alias("close"))
+             .groupBy("pair", "timestamp").agg(F.collect_list(F.struct("feed", "n", "close")).alias("feeds")))
+    others = F.transform(F.filter("feeds", lambda x: x["close"].isNotNull() & (x["feed"] != F.col("feed"))), lambda x: x["close"])
+    mean = F.try_divide(F.aggregate(others, F.lit(0.0), lambda total, x: total + x), F.size(others))
+    away = F.when(mean != 0, F.abs(F.col("close") - mean) / F.abs(mean))
+    bars = (times.select("timestamp", "feeds", F.inline("feeds")).withColumn("away", away)
+            .groupBy("feed", year_month(ts).alias("year_month"))
+            .agg(F.sum("n").alias("bars"), F.sum(F.col("n") - 1).alias("repeated_bars"),
+                 F.count_if((F.minute(ts) != 0) | (F.second(ts) != 0)).alias("off_hour_bars"),
+                 F.count("away").alias("compared_bars"), F.avg("away").alias("close_disagreement")))
+    return (files.join(bars, ["feed", "year_month"], "full").fillna(0, counts)
+            .select("feed", "year_month", "files", F.try_divide("rejected", "files").alias("rejected_share"),
+                    *counts[2:], "close_disagreement"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.times import year_month
+from ..functions.codes import pair_legs
+from ..functions.times import hour_start, year_month
 from .calendar import market_moving
 from .gold import release_candles
 
@@ -80,3 +81,40 @@ def surprise_index(releases: DataFrame, window_days: int = 90, half_life_days: i
              .agg(F.sum("n").alias("n"), F.sum(F.col("total") * F.pow(F.lit(0.5), F.col("age") / half_life_days)).alias("total")))
     return calendar.join(faded, ["currency", "day"], "left").select(
         "currency", "day", F.coalesce("n", F.lit(0)).alias("releases"), F.coalesce("total", F.lit(0.0)).alias("surprise_index"))
+
+
+def trade_signals(calendar: DataFrame, candles: DataFrame) -> DataFrame:
+    """A buy or sell signal for each release and pair of its currency, from how the pair used to react.
+
+    The expected move is the surprise times the slope of earlier moves on
+    earlier surprises of the same indicator (a line through the origin, fitted
+    to releases of strictly earlier hours). A release still without candles
+    gets a signal too; ``hit`` then waits for them. Without a usable history
+    the signal is 'none'.
+
+    Releases are summed up per hour before they meet pairs and candles, so a
+    window over an indicator's history holds no more rows than the calendar has
+    hours, however often the indicator is listed.
+    """
+    indicator, surprise = ["title", "currency"], F.col("surprise")
+    hours = (market_moving(calendar).filter(F.abs("surprise_factor") < float("inf"))
+             .groupBy(*indicator, "datetime_utc").agg(F.avg("surprise_factor").alias("surprise"))
+             .groupBy(*indicator, hour_start(F.col("datetime_utc")).alias("hour"))
+             .agg(F.collect_list(F.struct("datetime_utc", "surprise")).alias("releases"),
+                  F.sum("surprise").alias("total"), F.sum(surprise * surprise).alias("squares")))
+    pairs = candles.select("pair").distinct().select("pair", F.explode(pair_legs(F.col("pair"))).alias("currency"))
+    moves = (candles.filter(F.col("timestamp").isNotNull()).groupBy("pair", F.col("timestamp").alias("hour"))
+             .agg(F.avg(F.col("close") - F.col("open")).alias("realised_move")))
+
+    move = F.col("realised_move")
+    before = Window.partitionBy(*indicator, "pair").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    known = hours.join(pairs, "currency").join(moves, ["pair", "hour"], "left").withColumns({
+        "product": F.sum(F.col("total") * move).over(before),
+        "spread": F.sum(F.when(move.isNotNull(), F.col("squares"))).over(before)})
+    expected, signal = F.col("expected_move"), F.col("signal")
+    return (known.select("*", F.inline("releases"))
+            .withColumn("expected_move", F.when(F.col("spread") > 0, surprise * F.col("product") / F.col("spread")))
+            .withColumn("signal", F.when(expected > 0, "buy").when(expected < 0, "sell").otherwise("none"))
+            .select(F.col("datetime_utc").alias("event_time"), F.col("title").alias("event_name"), "currency", "pair",
+                    "surprise", "expected_move", "signal", "realised_move",
+                    F.when((signal != "none") & (move != 0), (signal == "buy") == (move > 0)).alias("hit")))
