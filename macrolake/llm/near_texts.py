@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -167,24 +168,24 @@ def _candidates(texts: DataFrame, threshold: float, runs: range) -> tuple[DataFr
             yield pa.RecordBatch.from_arrays([pa.array(left, pa.int64()), pa.array(right, pa.int64())], ["a", "b"])
 
     rows, turn = texts.mapInArrow(begin, kind), 0
-    edges, levels = [], []
+    edges, levels, small = [], [], []
     while True:
         turn += 1
         large = saved(rows.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where(F.col("n") > BUCKET_ROWS))
-        small = rows if large.isEmpty() else rows.join(large, "path", "left_anti")
-        shared = gathered(small.select("path", "id", "sketch"), ["path"], "id")
-        edges.append(saved(shared.mapInArrow(compare, "a long, b long").distinct()))
         if large.isEmpty():
+            small.append(rows)
             break
-        pivots = large.join(texts.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot")
-        found = saved(rows.drop("pivot").join(pivots.drop("n"), "path").mapInArrow(split(turn), kind))
+        small.append(rows.join(large, "path", "left_anti"))
+        pivots = saved(large.drop("n").join(
+            texts.select(F.col("id").alias("pivot"), F.col("sketch").alias("pivot_sketch")), "pivot"))
+        found = saved(rows.drop("pivot").join(pivots, "path").mapInArrow(split(turn), kind))
         edges.append(found.where("pivot is not null").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
         rows = found.where("pivot is null")
         levels.append(rows)
-    joined = edges[0]
-    for more in edges[1:]:
-        joined = joined.union(more)
-    return joined, levels
+    # Buckets of all levels are compared in one pass.
+    buckets = gathered(reduce(DataFrame.union, small).select("path", "id", "sketch"), ["path"], "id")
+    edges.append(saved(buckets.mapInArrow(compare, "a long, b long").distinct()))
+    return reduce(DataFrame.union, edges), levels
 
 
 def _shingle_links(threshold: float):
