@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrolake.llm.batches import text_slices, with_columns
-from macrolake.llm.graph import saved
+from macrolake.llm.graph import saved, saved_in_order
 
 # ASCII characters that are neither letters nor digits part words; A-Z are lower-cased first.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -125,7 +125,7 @@ def resample(weighted: DataFrame, percent: int, min_words: int, seed: int) -> Da
     # Written first: a distributed sort reads its input twice, to find its ranges and to sort.
     scored = saved(weighted.withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))))
     drawable = F.col("n_words") >= min_words
-    ordered = saved(scored.orderBy(drawable.desc(), F.col("score").desc(), "doc_id"))
+    ordered = saved_in_order(scored.orderBy(drawable.desc(), F.col("score").desc(), "doc_id"))
 
     # The number of a row's partition, and its place there, as they lie in the written rows.
     place = F.monotonically_increasing_id()
