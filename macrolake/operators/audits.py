@@ -170,13 +170,24 @@ def news_volatility_lift(calendar: DataFrame, candles: DataFrame) -> DataFrame:
             .withColumn("lift", F.try_divide("news_volatility", "quiet_volatility")))
 
 
+def with_other_feeds_mean(closes: DataFrame) -> DataFrame:
+    """Add ``others_mean``, the mean close of the other feeds at the same pair and time, to one row per feed."""
+    place = Window.partitionBy("pair", "timestamp")
+    sides = [place.orderBy(order).rowsBetween(Window.unboundedPreceding, -1) for order in (F.asc("feed"), F.desc("feed"))]
+    total = sum((F.coalesce(F.sum("close").over(side), F.lit(0.0)) for side in sides), F.lit(0.0))
+    known = sum((F.count("close").over(side) for side in sides), F.lit(0))
+    return closes.withColumn("others_mean", F.try_divide(total, known))
+
+
 def feed_quality_scorecard(lines: DataFrame, timeframe: str = "h1") -> DataFrame:
     """Per feed and month: rejected files, repeated bars, bars off the hour and distance from other feeds' closes.
 
     Files count in the month they landed in, bars in their own. A feed's close
     at a time is compared with the mean of the other feeds' closes, each feed
-    counting once. Bars are first summed up per feed, pair and time; a pair's
-    time then has one entry for each feed, so its list stays short.
+    counting once. Bars are first summed up per feed, pair and time. The others'
+    sum is that of the feeds before plus that of the feeds after, two running
+    sums, so work grows with the number of feeds and not with its square, and
+    no close is lost by subtracting it from a larger total.
     """
     counts = ["files", "rejected", "bars", "repeated_bars", "off_hour_bars", "compared_bars"]
     lines, layouts = current_layouts(lines, timeframe)
@@ -186,15 +197,11 @@ def feed_quality_scorecard(lines: DataFrame, timeframe: str = "h1") -> DataFrame
              .groupBy("feed", year_month(F.col("landed_at")).alias("year_month"))
              .agg(F.count("*").alias("files"), F.count("reason").alias("rejected")))
 
-    ts = F.col("timestamp")
+    ts, mean = F.col("timestamp"), F.col("others_mean")
     candles = candles_from_cells(cells.join(verdicts.filter("reason IS NULL"), "file_id", "left_semi"))
     times = (candles.filter(ts.isNotNull()).groupBy("pair", "timestamp", "feed")
-             .agg(F.count("*").alias("n"), F.avg("close").alias("close"))
-             .groupBy("pair", "timestamp").agg(F.collect_list(F.struct("feed", "n", "close")).alias("feeds")))
-    others = F.transform(F.filter("feeds", lambda x: x["close"].isNotNull() & (x["feed"] != F.col("feed"))), lambda x: x["close"])
-    mean = F.try_divide(F.aggregate(others, F.lit(0.0), lambda total, x: total + x), F.size(others))
-    away = F.when(mean != 0, F.abs(F.col("close") - mean) / F.abs(mean))
-    bars = (times.select("timestamp", "feeds", F.inline("feeds")).withColumn("away", away)
+             .agg(F.count("*").alias("n"), F.avg("close").alias("close")))
+    bars = (with_other_feeds_mean(times).withColumn("away", F.when(mean != 0, F.abs(F.col("close") - mean) / F.abs(mean)))
             .groupBy("feed", year_month(ts).alias("year_month"))
             .agg(F.sum("n").alias("bars"), F.sum(F.col("n") - 1).alias("repeated_bars"),
                  F.count_if((F.minute(ts) != 0) | (F.second(ts) != 0)).alias("off_hour_bars"),

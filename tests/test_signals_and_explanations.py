@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
+from datetime import datetime
 from itertools import permutations
 from statistics import mean
 
 import pytest
 
 from macrolake import jobs
+from macrolake.operators.audits import with_other_feeds_mean
 from macrolake.operators.explain import INPUTS, explain_forecasts
 from macrolake.operators.model import FEATURES, TreeParams, feature_rows, fit_trend_model, predict
 
@@ -86,6 +88,16 @@ def test_scorecard_of_feeds(spark, folder):
     assert_same_multiset(_rows(jobs.feed_quality_scorecard(spark, tables_dir(folder))), expected)
 
 
+def test_other_feeds_are_averaged_without_listing_them(spark):
+    closes = {"a": 1e17, "b": 1.0, "c": None, "d": 3.0}
+    rows = [("EURUSD", datetime(2024, 1, 2), feed, close) for feed, close in closes.items()]
+    found = with_other_feeds_mean(spark.createDataFrame(rows, "pair STRING, timestamp TIMESTAMP_NTZ, feed STRING, close DOUBLE"))
+    assert {r.feed: r.others_mean for r in found.collect()} == {
+        "a": 2.0, "b": (1e17 + 3) / 2, "c": (1e17 + 4) / 3, "d": (1e17 + 1) / 2}
+    plan = jobs.feed_quality_scorecard(spark, tables_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "collect_list" not in plan
+
+
 def test_contributions_are_the_mean_change_over_all_orders(spark):
     schema = ("pair STRING, year_month STRING, total_surprise DOUBLE, avg_surprise DOUBLE, high_impact_count LONG, "
               "this_month_trend DOUBLE, target_next_month_trend DOUBLE")
