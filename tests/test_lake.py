@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from macrolake import jobs
 from macrolake.plans import backfill, refresh
 from macrolake.plans.lake import (
-    Lake, partition_counts, partition_folder, publish_gold_view, register_silver_tables, set_aside)
+    Lake, partition_counts, partition_folder, publish_gold_view, register_silver_tables, set_aside, write_silver)
 from macrolake.sources import tables
 
 from .conftest import tables_dir
@@ -123,3 +123,19 @@ def test_set_aside_moves_only_the_named_partition(spark):
     assert [r.v for r in spark.read.parquet(lake.path("t")).collect()] == ["y"]
     kept = spark.read.option("recursiveFileLookup", "true").parquet(lake.path("withdrawn"))
     assert sorted(r.v for r in kept.collect()) == ["x", "z"]
+
+
+def test_small_partitions_are_written_by_all_tasks(spark):
+    lake, keys = Lake(tempfile.mkdtemp(prefix="macrolake-lake-test-")), ["feed", "pair", "year"]
+    bars = spark.range(40).select(
+        F.lit("f").alias("feed"), F.concat(F.lit("PAIR"), "id").alias("pair"), F.lit("2024").alias("year"),
+        F.lit("2024-01-02 03:00:00").cast("timestamp_ntz").alias("timestamp"),
+        *[F.lit(1.0).alias(name) for name in ("open", "high", "low", "close", "candle_volatility")])
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    try:
+        write_silver(spark, lake, "price_action", bars, bars.select(*keys, F.lit("made up").alias("origin")))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.parallelismFirst")
+    files = [row["name"].rsplit("/", 1)[1] for row in spark.read.parquet(lake.silver("price_action"))
+             .select(F.input_file_name().alias("name")).distinct().collect()]
+    assert len(files) == 40 and len({name.split("-")[1] for name in files}) >= 4
