@@ -10,24 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrolake.llm.batches import gathered, group_starts, key_groups
-from macrolake.session import new_run_folder, work_root
+from macrolake.session import saved, work_root
 
 # Rows of one candidate group that a task compares with as many others at once.
 BLOCK_ROWS = 128
 
 
-def saved(frame: DataFrame) -> DataFrame:
-    """The frame's rows written to the shared folder and read back, so that lost executors cost no rerun.
-
-    Unlike a checkpoint, a written table is computed once, tells the optimizer
-    its size, and is read in as few tasks as its size needs. Partitions and
-    their order are not kept: see ``saved_in_order``.
-    """
-    folder = new_run_folder(frame.sparkSession, "saved")
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def saved_in_order(frame: DataFrame) -> DataFrame:
     """The frame's rows in the shared checkpoint folder, in the same partitions and order."""
     work_root(frame.sparkSession)

@@ -21,7 +21,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions.times import year_month
 from ..operators.calendar import SILVER_CALENDAR_COLUMNS, decode_pages, page_event_rows, silver_rows, usable_pages
-from ..operators.candles import SILVER_CANDLE_COLUMNS, candles_of_files, verdicts_from
+from ..operators.candles import SILVER_CANDLE_COLUMNS, file_reasons, parsed_candles, parsed_lines
+from ..session import by_folder, saved
 from ..sources.calendar_pages import MONTH_KEYS, landable
 from ..sources.price_files import bind_cells, header_layouts
 from .backfill import broadcast_bounded
@@ -71,7 +72,7 @@ def _write_missing(spark: SparkSession, lake: Lake, table: str, wanted: DataFram
     missing = freeze(wanted.select("origin").distinct().join(have, "origin", "left_anti"))
     if not missing.isEmpty():
         keys = [*TABLE_PARTITIONS[table], "origin"]
-        (build(missing).repartition(*keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (by_folder(build(missing), *keys).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*keys).parquet(_data(lake, table)))
 
 
@@ -107,9 +108,9 @@ def publish_silver_versions(spark: SparkSession, pages: DataFrame, lines: DataFr
         named = (lines.select("file_id", *TABLE_PARTITIONS["price_action"], "timeframe", "landed_at").distinct()
                  .join(missing.withColumnRenamed("origin", "file_id"), "file_id", "left_semi"))
         layouts = broadcast_bounded(freeze(header_layouts(lines, named)))
-        accepted = freeze(verdicts_from(bind_cells(lines, layouts), layouts).filter(F.col("reason").isNull()))
-        return candles_of_files(lines, layouts, accepted.select("file_id")).select(
-            F.col("file_id").alias("origin"), *SILVER_CANDLE_COLUMNS)
+        parsed = saved(parsed_lines(bind_cells(lines, layouts)))
+        accepted = broadcast_bounded(freeze(file_reasons(parsed, layouts).filter(F.col("reason").isNull())))
+        return parsed_candles(parsed, accepted).select(F.col("file_id").alias("origin"), *SILVER_CANDLE_COLUMNS)
 
     contents = []
     for table, build in zip(TABLES, (calendar_rows, candle_rows)):

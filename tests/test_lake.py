@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from macrolake import jobs
+from macrolake.operators import candles
 from macrolake.plans import backfill, refresh
 from macrolake.plans.lake import (
     Lake, partition_counts, partition_folder, publish_gold_view, register_silver_tables, set_aside, write_silver)
@@ -125,6 +126,16 @@ def test_set_aside_moves_only_the_named_partition(spark):
     assert sorted(r.v for r in kept.collect()) == ["x", "z"]
 
 
+def test_a_load_parses_each_line_once(spark, monkeypatch):
+    read = []
+    for module in (backfill, candles):
+        bind = module.bind_cells
+        monkeypatch.setattr(module, "bind_cells", lambda *frames, bind=bind: read.append(1) or bind(*frames))
+    lake = Lake(tempfile.mkdtemp(prefix="macrolake-lake-test-"))
+    assert backfill.load_candles(spark, tables.price_lines(spark, tables_dir("sf0.001")), lake).count() > 0
+    assert len(read) == 1
+
+
 def test_small_partitions_are_written_by_all_tasks(spark):
     lake, keys = Lake(tempfile.mkdtemp(prefix="macrolake-lake-test-")), ["feed", "pair", "year"]
     bars = spark.range(40).select(
