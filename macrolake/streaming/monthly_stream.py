@@ -73,9 +73,9 @@ def _monthly_schema() -> str:
 
 
 def start_monthly_stream(spark: SparkSession, gold_folder: str, lake: Lake, checkpoint: str,
-                         available_now: bool = True):
+                         available_now: bool = True, files_per_batch: int = 1):
     """Start the stream over a folder where gold rows land as Parquet files."""
-    gold = spark.readStream.schema(GOLD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(gold_folder)
+    gold = spark.readStream.schema(GOLD_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(gold_folder)
     writer = (monthly_aggregates(gold).writeStream.outputMode("update")
               .foreachBatch(lambda df, _: apply_monthly_batch(spark, lake, df))
               .option("checkpointLocation", checkpoint))
