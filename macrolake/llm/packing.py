@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,10 @@ SLICE_BYTES = 1 << 23
 DIVIDER = "^"
 JOINED_WORDS = 2_000
 # Text that a tokenizer must encode word by word like as a whole.
-SAMPLE = 'Ab1,c. "X"  (y);\tIT\'S <|endoftext|>z'
+SAMPLE = 'Ab1,c. "X"  (y);\tIT\'S <|endoftext|>z dÉjàVu ÀÖØÞßÿ ab$$$ *c& d#%1'
+# Letters whose words need no composing, and whose forms do not depend on their neighbours.
+LETTERS = string.ascii_letters + "".join(chr(c) for c in range(0xC0, 0x100) if chr(c) not in "×÷")
+ONLY_LETTERS = "^[A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 
 class WordEncoder:
@@ -34,12 +39,24 @@ class WordEncoder:
     def __init__(self, tokenizer_file: str) -> None:
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._divider, = self._encode(DIVIDER)
+        self._model = self._tokenizer.model
+        self._forms = str.maketrans({letter: self._form(letter) for letter in LETTERS})
         if self.encode(pa.array([SAMPLE], pa.large_string()))[0].tolist() != self._encode(SAMPLE):
             raise ValueError("the tokenizer's rules for white space, case or punctuation are not supported")
 
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _form(self, letter: str) -> str:
+        """How a letter is spelled in the vocabulary."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(letter) if normalizer else letter
+        return "".join(part for part, _ in splitter.pre_tokenize_str(text)) if splitter else text
+
+    def _encode_letters(self, word: str) -> list[int]:
+        """Ids of a word of ``LETTERS``, which the vocabulary's rules leave whole."""
+        return [token.id for token in self._model.tokenize(word.translate(self._forms))]
+
     @staticmethod
     def words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """Words of all texts one after another, and where each text's words begin and end.
@@ -47,8 +64,8 @@ class WordEncoder:
         ASCII letters and digits are parted from the punctuation beside them, which
         ends a token too, so that fewer words differ.
         """
-        parted = pc.replace_substring_regex(texts, r'([a-zA-Z0-9])([,.;:!?()"])', r"\1 \2")
-        parted = pc.replace_substring_regex(parted, r'([,.;:!?()"])([a-zA-Z0-9])', r"\1 \2")
+        parted = pc.replace_substring_regex(texts, r'([a-zA-Z0-9])([,.;:!?()"$#%&*])', r"\1 \2")
+        parted = pc.replace_substring_regex(parted, r'([,.;:!?()"$#%&*])([a-zA-Z0-9])', r"\1 \2")
         lists = pc.ascii_split_whitespace(parted)
         bounds = lists.offsets.to_numpy()
         return lists.flatten().dictionary_encode(), bounds - bounds[0]
@@ -59,7 +76,8 @@ class WordEncoder:
         plain = pc.and_(pc.string_is_ascii(words), pc.invert(pc.match_substring(words, "<|")))
         coded = pc.if_else(plain, pc.ascii_lower(words), words).dictionary_encode()
         folded, rows = coded.dictionary, coded.indices.to_numpy()
-        alone = pc.match_substring(folded, DIVIDER).to_numpy(zero_copy_only=False)
+        letters = pc.match_substring_regex(folded, ONLY_LETTERS).to_numpy(zero_copy_only=False)
+        alone = letters | pc.match_substring(folded, DIVIDER).to_numpy(zero_copy_only=False)
         texts = np.array(folded.to_pylist(), dtype=object)
         joined = np.flatnonzero(~alone)
         calls = [f" {DIVIDER} ".join(texts[joined[i:i + JOINED_WORDS]]) + f" {DIVIDER}"
@@ -71,10 +89,11 @@ class WordEncoder:
         lengths[joined] = np.diff(ends, prepend=-1) - 1
         starts = np.zeros(len(folded), np.int64)
         starts[joined] = ends - lengths[joined]
-        single = [self._encode(text) for text in texts[alone]]
+        single = [self._encode_letters(text) if plain else self._encode(text)
+                  for text, plain in zip(texts[alone], letters[alone])]
         lengths[alone] = [len(found) for found in single]
         starts[alone] = len(ids) + np.cumsum(lengths[alone]) - lengths[alone]
-        ids = np.concatenate([ids, *[np.array(found, np.int32) for found in single]])
+        ids = np.concatenate([ids, np.fromiter(chain.from_iterable(single), np.int32)])
         return spread(ids, starts[rows], lengths[rows]), lengths[rows]
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

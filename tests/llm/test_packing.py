@@ -35,6 +35,16 @@ def test_ids_are_the_librarys(texts, tokenizer_file):
     assert found == [one.ids for one in expected]
 
 
+def test_plain_words_skip_the_rules_for_whole_texts(tokenizer_file, monkeypatch):
+    encoder, whole = packing.WordEncoder(tokenizer_file), []
+    library = encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda text: whole.append(text) or library(text))
+    words = ["plain", "Straße", "DÉJÀ", "ÿØþ", "cost$$$", packing.LETTERS]
+    ids, _ = encoder.encode(pa.array([" ".join(words)], pa.large_string()))
+    assert ids.tolist() == library(" ".join(words))
+    assert "".join(whole).split() == ["$$$", packing.DIVIDER]
+
+
 def test_pieces_join_to_whole_documents(pieces, texts, tokenizer_file):
     tokenizer = Tokenizer.from_file(tokenizer_file)
     found: dict[int, list[int]] = {}
