@@ -5,6 +5,10 @@ distinct keys once, to the partition that the key's leading bits name; there
 the key's counts from all slices are added up and returned to each slice,
 which meets its texts again. However frequent a key is, a partition gets it at
 most once from a slice.
+
+Most n-grams of a corpus are rare, so the keys outweigh the texts. They travel
+as differences of sorted numbers, which need fewer bytes, and all that travels
+is compressed.
 """
 
 from __future__ import annotations
@@ -23,13 +27,38 @@ SLICE_TEXT = 4 << 20
 # Text whose keys one counting partition takes on average.
 PART_TEXT = 8 << 20
 
-_ROW = "slice long, part int, id long, text string, counts binary, lowest binary"
-_NAMES = ["slice", "part", "id", "text", "counts", "lowest"]
+_ROW = "slice long, part int, size int, texts binary, counts binary, lowest binary"
+_NAMES = ["slice", "part", "size", "texts", "counts", "lowest"]
 
 # Sorted distinct keys of a slice, how often each counts, and the smallest id it has there.
 Keys = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
+def pack(values: np.ndarray) -> bytes:
+    """64-bit numbers with all their first bytes together, then all second ones, and so on, compressed."""
+    return pa.compress(values.view(np.uint8).reshape(len(values), 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def unpack(packed: bytes, size: int, kind: type) -> np.ndarray:
+    """The ``size`` numbers that ``pack`` got."""
+    planes = np.frombuffer(pa.decompress(packed, size * 8, "zstd"), np.uint8).reshape(8, size)
+    return np.ascontiguousarray(planes.T).view(kind).ravel()
+
+
+def _unpacked(rows: pa.Table, name: str, kind: type) -> list[np.ndarray]:
+    """A packed column's numbers, row by row; a null has none."""
+    return [unpack(packed, size, kind) if packed is not None else np.zeros(0, kind)
+            for packed, size in zip(rows.column(name).to_pylist(), rows.column("size").to_pylist())]
+
+
+def _pack_texts(ids: pa.Array, texts: pa.Array) -> bytes:
+    sink = pa.BufferOutputStream()
+    batch = pa.RecordBatch.from_arrays([ids, texts], ["id", "text"])
+    with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
 def with_totals(docs: DataFrame, keys_of: Callable[[np.ndarray, pa.Array], Keys],
                 finish: Callable[[np.ndarray, pa.Array, np.ndarray, np.ndarray], pa.RecordBatch],
                 schema: str) -> DataFrame:
@@ -42,60 +71,64 @@ def with_totals(docs: DataFrame, keys_of: Callable[[np.ndarray, pa.Array], Keys]
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = max(1, int(np.ceil(np.log2(max(size, 1) / PART_TEXT + 1))))
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array, pa.Array]]:
         first = TaskContext.get().partitionId() << 32
         for number, (rows, texts) in enumerate(text_slices(batches, max_bytes=SLICE_TEXT)):
-            n = len(texts)
+            yield first + number, rows.column("id"), texts
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, ids, texts in slices(batches):
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(n, first + number)), pa.array(np.full(n, -1, np.int32)), rows.column("id"),
-                 texts.cast(pa.string()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], _NAMES)
+                [pa.array([number]), pa.array([-1], pa.int32()), pa.array([len(texts)], pa.int32()),
+                 pa.array([_pack_texts(ids, texts)], pa.binary()), pa.nulls(1, pa.binary()), pa.nulls(1, pa.binary())],
+                _NAMES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in cut(batches):
-            texts = batch.column("text").cast(pa.large_string())
-            keys, counts, lowest = keys_of(batch.column("id").to_numpy(), texts)
+        for number, ids, texts in slices(batches):
+            keys, counts, lowest = keys_of(ids.to_numpy(), texts)
             part = (keys >> np.uint64(64 - bits)).astype(np.int32)
             starts = np.flatnonzero(np.diff(part, prepend=-1))
             ends = [*starts[1:], len(keys)]
-            packed = lambda values: pa.array([values[a:b].tobytes() for a, b in zip(starts, ends)], pa.binary())
+            packed = lambda values: pa.array([pack(values[a:b]) for a, b in zip(starts, ends)], pa.binary())
+            steps = np.diff(keys, prepend=np.uint64(0))
+            steps[starts] = keys[starts]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.full(len(starts), batch.column("slice")[0].as_py())), pa.array(part[starts]),
-                 packed(keys), packed(counts.astype(np.uint32)), packed(lowest.astype(np.int64))],
-                ["slice", "part", "keys", "counts", "lowest"])
+                [pa.array(np.full(len(starts), number)), pa.array(part[starts]), pa.array((ends - starts).astype(np.int32)),
+                 packed(steps), packed(counts.astype(np.int64)),
+                 packed(lowest.astype(np.int64)) if len(lowest) else pa.nulls(len(starts), pa.binary())],
+                ["slice", "part", "size", "steps", "counts", "lowest"])
 
     def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_groups(batches, ["part"]):
             starts = group_starts(table, ["part"])
             for start, stop in zip(starts, [*starts[1:], table.num_rows]):
                 rows = table.slice(start, stop - start)
-                joined = lambda name, kind: np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)
-                keys, where = np.unique(joined("keys", np.uint64), return_inverse=True)
-                # A slice's own counts fit 32 bits; those of a corpus do not.
-                counts = np.bincount(where, joined("counts", np.uint32), len(keys)).astype(np.int64)[where]
-                low = joined("lowest", np.int64)
-                lowest = np.zeros(0, np.int64)
+                keys, where = np.unique(np.concatenate([np.cumsum(steps) for steps in _unpacked(rows, "steps", np.uint64)]),
+                                        return_inverse=True)
+                counts = np.bincount(where, np.concatenate(_unpacked(rows, "counts", np.int64)), len(keys)).astype(np.int64)[where]
+                low = np.concatenate(_unpacked(rows, "lowest", np.int64))
                 if len(low):
                     lowest = np.full(len(keys), np.iinfo(np.int64).max)
                     np.minimum.at(lowest, where, low)
-                    lowest = lowest[where]
-                ends = np.cumsum([len(k) // 8 for k in rows.column("keys").to_pylist()])
+                    low = lowest[where]
+                ends = np.cumsum(rows.column("size").to_numpy())
                 for slice_id, a, b in zip(rows.column("slice").to_pylist(), [0, *ends[:-1]], ends):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([slice_id]), rows.column("part").combine_chunks()[:1], pa.nulls(1, pa.int64()),
-                         pa.nulls(1, pa.string()), pa.array([counts[a:b].tobytes()], pa.binary()),
-                         pa.array([lowest[a:b].tobytes()], pa.binary())], _NAMES)
+                        [pa.array([slice_id]), rows.column("part").combine_chunks()[:1], pa.array([b - a], pa.int32()),
+                         pa.nulls(1, pa.binary()), pa.array([pack(counts[a:b])], pa.binary()),
+                         pa.array([pack(low[a:b]) if len(low) else None], pa.binary())], _NAMES)
 
     def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_groups(batches, ["slice"]):
             starts = group_starts(table, ["slice"])
             for start, stop in zip(starts, [*starts[1:], table.num_rows]):
-                rows = table.slice(start, stop - start)
-                texts = rows.slice(0, int((rows.column("part").to_numpy() < 0).sum()))
-                answers = rows.slice(len(texts))
-                joined = lambda name, kind: np.frombuffer(b"".join(answers.column(name).to_pylist()), kind)
-                yield finish(texts.column("id").to_numpy(), texts.column("text").combine_chunks().cast(pa.large_string()),
-                             joined("counts", np.int64), joined("lowest", np.int64))
-
-    asked = docs.mapInArrow(ask, "slice long, part int, keys binary, counts binary, lowest binary")
+                # A slice's texts come first, then its totals in the order of its keys.
+                rows = table.slice(start + 1, stop - start - 1)
+                texts = pa.ipc.open_stream(table.column("texts")[int(start)].as_py()).read_all().combine_chunks()
+                joined = lambda name: np.concatenate([np.zeros(0, np.int64), *_unpacked(rows, name, np.int64)])
+                yield finish(texts.column("id").to_numpy(), texts.column("text").combine_chunks(), joined("counts"),
+                             joined("lowest"))
+
+    asked = docs.mapInArrow(ask, "slice long, part int, size int, steps binary, counts binary, lowest binary")
     answers = gathered(asked, ["part"], "slice").mapInArrow(total, _ROW)
     return gathered(docs.mapInArrow(cut, _ROW).union(answers), ["slice"], "part").mapInArrow(meet, schema)

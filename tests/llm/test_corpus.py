@@ -139,6 +139,14 @@ def test_totals_of_a_corpus_pass_32_bits(spark):
     assert {row["total"] for row in totals} == {6_000_000_000}
 
 
+def test_sorted_keys_travel_in_fewer_bytes():
+    keys = np.sort(np.random.default_rng(3).integers(0, 2**63, 1 << 18, dtype=np.uint64))
+    steps = np.diff(keys, prepend=np.uint64(0))
+    packed = corpus_counts.pack(steps)
+    assert (np.cumsum(corpus_counts.unpack(packed, len(keys), np.uint64)) == keys).all()
+    assert len(packed) < 6.5 * len(keys)
+
+
 def test_scores_equal_counts_of_all_other_texts(docs, no_docs, texts):
     words = [plain_words(t) for t in texts]
     ones, twos = Counter(), Counter()
